@@ -143,6 +143,18 @@ class Lake:
             return self.spark.createDataFrame([], _hold_ddl())
         return self.read_hold(prev)
 
+    def read_holds(self, days: Iterable[dt.date]) -> DataFrame:
+        """Typed hold snapshots of the given run dates, with ``run_date`` (one scan)."""
+        days = [d for d in days if self.is_done("clean", d)]
+        paths = self._status_paths(days, STATUS_HELD)
+        if not paths:
+            return self.spark.createDataFrame([], "run_date date, " + _hold_ddl())
+        raw = self._read_text(paths, HOLD_COLUMNS, base=self.stage_root("clean"))
+        if self.fmt == "parquet":
+            return raw.select(F.col("run_date").cast("date"), *HOLD_COLUMNS)
+        typed = type_hold(raw.select("run_date", *HOLD_COLUMNS))
+        return typed.withColumn("run_date", F.col("run_date").cast("date"))
+
     def read_valid(self, days: Iterable[dt.date]) -> DataFrame:
         """Typed valid sales of the given run dates, with ``run_date``."""
         days = list(days)
