@@ -42,9 +42,23 @@ def prepare_dimensions(inputs: SalesInputs) -> Dimensions:
     return Dimensions(products=type_products(inputs.products), rates=rates)
 
 
-def landing_of_day(inputs: SalesInputs, day: dt.date) -> DataFrame:
-    """Typed landing lines of one drop date (``drop_date`` dropped)."""
-    return type_sales(lines_of_day(inputs.drops, day)).select(*SALE_COLUMNS)
+def landing_of_day(inputs: SalesInputs, day: dt.date, lake: Lake | None = None) -> DataFrame:
+    """Typed landing lines of one drop date (``drop_date`` dropped).
+
+    Read from the lake's landing dumps when they exist (only that date's
+    folder is opened), else filtered from the drop table.
+    """
+    if lake is not None and lake.landed():
+        raw = lake.landing_lines([day])
+    else:
+        raw = lines_of_day(inputs.drops, day)
+    return type_sales(raw).select(*SALE_COLUMNS)
+
+
+def ensure_landed(lake: Lake, inputs: SalesInputs) -> None:
+    """Lay the drop table out as dated landing dumps once per lake."""
+    if not lake.landed():
+        lake.land(inputs.drops)
 
 
 def seed_hold(lake: Lake, inputs: SalesInputs, first_day: dt.date) -> None:
@@ -58,7 +72,7 @@ def seed_hold(lake: Lake, inputs: SalesInputs, first_day: dt.date) -> None:
 
 def clean_of_day(lake: Lake, inputs: SalesInputs, day: dt.date) -> CleanResult:
     """The clean stage of ``day`` against the latest hold snapshot before it (lazy)."""
-    return clean_day(landing_of_day(inputs, day), lake.read_hold_before(day))
+    return clean_day(landing_of_day(inputs, day, lake), lake.read_hold_before(day))
 
 
 @dataclass

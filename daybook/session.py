@@ -9,6 +9,11 @@ from daybook.sources.lake import Lake
 from daybook.sources.tables import SalesInputs
 
 
+# Session setting naming the folder (under the shared folder) that holds the
+# lakes; separate namespaces keep independent environments apart.
+NAMESPACE_CONF = "spark.daybook.namespace"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
@@ -31,4 +36,5 @@ def lake_for_inputs(spark: SparkSession, inputs: SalesInputs, name: str = "lake"
     other's work); changed inputs get a fresh lake.
     """
     key = fs.fingerprint(spark, list(inputs.paths)) if inputs.paths else "adhoc"
-    return Lake(spark, f"{shared_dir(spark)}/daybook/{name}-{key}", fmt=fmt)
+    space = spark.conf.get(NAMESPACE_CONF, "daybook")
+    return Lake(spark, f"{shared_dir(spark)}/{space}/{name}-{key}", fmt=fmt)

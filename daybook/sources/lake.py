@@ -36,6 +36,7 @@ from daybook.schemas import (
 )
 from daybook.sources import fs
 from daybook.sources.delimited import text_reader, write_csv
+from daybook.sources.landing import read_landing_dumps, write_landing_dumps
 
 STAGES = ("clean", "enriched", "final")
 
@@ -47,12 +48,31 @@ def _iso(day: dt.date) -> str:
 class Lake:
     """Dated stage folders under ``root``; see the module docstring for the layout."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "csv"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "csv", landing_root: str | None = None):
         if fmt not in ("csv", "parquet"):
             raise ValueError("fmt must be 'csv' or 'parquet'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.landing_root = (landing_root or f"{self.root}/landing").rstrip("/")
+
+    # ----- landing area --------------------------------------------------------
+    def landed(self) -> bool:
+        """True when the landing area holds the drops (written by ``land``, or external)."""
+        return fs.exists(self.spark, f"{self.root}/_progress/landing/all")
+
+    def land(self, drops: DataFrame) -> None:
+        """Write a table of drop lines into the landing area, one dump folder per drop date.
+
+        One job lays the lines out by ``drop_date``; each daily run then opens
+        only its own date's folder instead of scanning the whole table.
+        """
+        write_landing_dumps(drops, self.landing_root)
+        fs.write_text(self.spark, f"{self.root}/_progress/landing/all", "landed")
+
+    def landing_lines(self, days: Iterable[dt.date]) -> DataFrame:
+        """Raw landing lines of the given drop dates (text cells, by position)."""
+        return read_landing_dumps(self.spark, self.landing_root, days)
 
     # ----- paths and markers -------------------------------------------------
     def stage_root(self, stage: str) -> str:
