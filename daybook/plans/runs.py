@@ -47,14 +47,29 @@ def span_days() -> list[dt.date]:
     return date_range(FIRST_RUN_DATE, LAST_RUN_DATE)
 
 
-def _daily_lake(spark: SparkSession, inputs: SalesInputs):
-    return lake_for_inputs(spark, inputs, "daily")
+def _daily_lake(spark: SparkSession, inputs: SalesInputs, job: str = "daily"):
+    """Each single-date job keeps its own lake, so one job's rerun never replaces
+    the folders another job's result is still reading."""
+    return lake_for_inputs(spark, inputs, job)
 
 
 def _backfill_lake(spark: SparkSession, inputs: SalesInputs):
     return lake_for_inputs(spark, inputs, "backfill")
 
 
+def _clean_into(lake, inputs: SalesInputs, run_date: dt.date) -> None:
+    seed_hold(lake, inputs, run_date)
+    lake.write_clean(run_date, clean_of_day(lake, inputs, run_date).labelled())
+
+
+def _price_into(lake, inputs: SalesInputs, run_date: dt.date) -> None:
+    if not lake.is_done("clean", run_date):
+        _clean_into(lake, inputs, run_date)
+    dims = prepare_dimensions(inputs)
+    valid = lake.read_valid([run_date]).drop("run_date")
+    lake.write_stage_day("enriched", run_date, price_sales(valid, dims.products))
+
+
 # ----- single-date jobs ------------------------------------------------------
 def job_clean(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
     """Repair the day's landing lines from the previous hold set; write valid rows and the new hold.
@@ -63,30 +78,25 @@ def job_clean(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
     'held') as written to the run date's folders.
     """
     inputs = load_inputs(spark, tables_dir)
-    lake = _daily_lake(spark, inputs)
-    seed_hold(lake, inputs, run_date)
-    lake.write_clean(run_date, clean_of_day(lake, inputs, run_date).labelled())
+    lake = _daily_lake(spark, inputs, "job-clean")
+    _clean_into(lake, inputs, run_date)
     return lake.read_clean(run_date)
 
 
 def job_price(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
-    """Price the day's valid rows (from its valid folder) and replace its enriched folder."""
+    """Price the day's valid rows (read from its valid folder) and replace its enriched folder."""
     inputs = load_inputs(spark, tables_dir)
-    lake = _daily_lake(spark, inputs)
-    if not lake.is_done("clean", run_date):
-        job_clean(spark, tables_dir, run_date)
-    dims = prepare_dimensions(inputs)
-    valid = lake.read_valid([run_date]).drop("run_date")
-    lake.write_stage_day("enriched", run_date, price_sales(valid, dims.products))
+    lake = _daily_lake(spark, inputs, "job-price")
+    _price_into(lake, inputs, run_date)
     return lake.read_stage("enriched", [run_date]).drop("run_date")
 
 
 def job_convert(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
     """Convert the day's priced rows to USD, replace the final folder and append to the warehouse."""
     inputs = load_inputs(spark, tables_dir)
-    lake = _daily_lake(spark, inputs)
+    lake = _daily_lake(spark, inputs, "job-convert")
     if not lake.is_done("enriched", run_date):
-        job_price(spark, tables_dir, run_date)
+        _price_into(lake, inputs, run_date)
     dims = prepare_dimensions(inputs)
     enriched = lake.read_stage("enriched", [run_date]).drop("run_date")
     lake.write_stage_day("final", run_date, convert_to_usd(enriched, dims.rates))
@@ -106,7 +116,7 @@ def job_daily(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
     """
     inputs = load_inputs(spark, tables_dir)
     if run_date == FIRST_RUN_DATE:
-        lake = _daily_lake(spark, inputs)
+        lake = _daily_lake(spark, inputs, "job-daily")
         seed_hold(lake, inputs, run_date)
     else:
         lake = _backfill_lake(spark, inputs)
@@ -118,7 +128,7 @@ def job_daily(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
 def stage_counts(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
     """Rows per stage of one daily run, so what entered, was held, priced and lost reconciles."""
     inputs = load_inputs(spark, tables_dir)
-    lake = _daily_lake(spark, inputs)
+    lake = _daily_lake(spark, inputs, "stage-counts")
     seed_hold(lake, inputs, run_date)
     clean = clean_of_day(lake, inputs, run_date)
     dims = prepare_dimensions(inputs)
@@ -177,14 +187,14 @@ def final_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the first run date's final rows as a CSV folder with header and read them back."""
     final = job_daily(spark, tables_dir)
     inputs = load_inputs(spark, tables_dir)
-    folder = f"{_daily_lake(spark, inputs).root}/exports/final_csv"
+    folder = f"{_daily_lake(spark, inputs, 'exports').root}/final_csv"
     write_csv(final.select(*FINAL_COLUMNS), folder)
     back = text_reader(spark, FINAL_COLUMNS).csv(folder)
     return type_stage_text(back, FINAL_COLUMNS)
 
 
 def _scratch_warehouse(spark: SparkSession, inputs: SalesInputs, name: str) -> TableWarehouse:
-    lake = _daily_lake(spark, inputs)
+    lake = _daily_lake(spark, inputs, "warehouses")
     return TableWarehouse(spark, f"{lake.root}/{name}-{uuid.uuid4().hex[:12]}")
 
 
