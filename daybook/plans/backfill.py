@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.plans.daily import (
     Dimensions,
     clean_of_day,
+    ensure_staged,
     prepare_dimensions,
     run_daily,
     seed_hold,
@@ -81,6 +82,7 @@ def backfill(spark: SparkSession, inputs: SalesInputs, lake: Lake, days: list[dt
     days = sorted(days)
     with _lock_for(lake.root):
         if days:
+            ensure_staged(lake, inputs)
             seed_hold(lake, inputs, days[0])
             recleaned = run_clean_chain(lake, inputs, days)
             price_and_convert(lake, prepare_dimensions(inputs), days, recleaned)
@@ -91,6 +93,7 @@ def hold_after(spark: SparkSession, inputs: SalesInputs, lake: Lake, days: list[
     """The hold set left after the last of ``days``, carrying it through every date in order."""
     days = sorted(days)
     with _lock_for(lake.root):
+        ensure_staged(lake, inputs)
         seed_hold(lake, inputs, days[0])
         run_clean_chain(lake, inputs, days)
     return lake.read_hold(days[-1])

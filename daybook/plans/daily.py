@@ -45,16 +45,25 @@ def prepare_dimensions(inputs: SalesInputs) -> Dimensions:
 def landing_of_day(inputs: SalesInputs, day: dt.date, lake: Lake | None = None) -> DataFrame:
     """Typed landing lines of one drop date (``drop_date`` dropped).
 
-    Read from the lake's landing dumps when they exist (only that date's
-    folder is opened), else filtered from the drop table.
+    Read from the lake's date-partitioned copy of the drops or its landing
+    dumps when they exist (only that date's folder is opened), else
+    filtered from the drop table.
     """
-    if lake is not None and lake.landed():
+    if lake is not None and lake.staged():
+        raw = lake.staged_lines(day)
+    elif lake is not None and lake.landed():
         raw = lake.landing_lines([day])
     else:
         raw = lines_of_day(inputs.drops, day)
     return type_sales(raw).select(*SALE_COLUMNS)
 
 
+def ensure_staged(lake: Lake, inputs: SalesInputs) -> None:
+    """Partition the drop table by date once per lake, unless dated dumps are already landed."""
+    if not lake.staged() and not lake.landed():
+        lake.stage_drops(inputs.drops)
+
+
 def ensure_landed(lake: Lake, inputs: SalesInputs) -> None:
     """Lay the drop table out as dated landing dumps once per lake."""
     if not lake.landed():

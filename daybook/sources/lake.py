@@ -70,6 +70,32 @@ class Lake:
         write_landing_dumps(drops, self.landing_root)
         fs.write_text(self.spark, f"{self.root}/_progress/landing/all", "landed")
 
+    def staged(self) -> bool:
+        return fs.exists(self.spark, f"{self.root}/_progress/staged_drops/all")
+
+    def stage_drops(self, drops: DataFrame) -> None:
+        """Lay a drop table out as Parquet partitioned by ``drop_date``, in one job.
+
+        A table that is not partitioned by date makes every daily run decode
+        all dates' lines; after this each run reads only its own partition.
+        """
+        (
+            drops.select("drop_date", *SALE_COLUMNS)
+            .write.mode("overwrite")
+            .partitionBy("drop_date")
+            .parquet(f"{self.root}/staged_drops")
+        )
+        fs.write_text(self.spark, f"{self.root}/_progress/staged_drops/all", "staged")
+
+    def staged_lines(self, day: dt.date) -> DataFrame:
+        """Raw lines of one drop date from the staged table (only that partition is read)."""
+        path = f"{self.root}/staged_drops/drop_date={day.isoformat()}"
+        if not fs.exists(self.spark, path):
+            schema = "drop_date date, " + ", ".join(f"{c} string" for c in SALE_COLUMNS)
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.parquet(path)
+        return df.select(F.lit(day).alias("drop_date"), *SALE_COLUMNS)
+
     def landing_lines(self, days: Iterable[dt.date]) -> DataFrame:
         """Raw landing lines of the given drop dates (text cells, by position)."""
         return read_landing_dumps(self.spark, self.landing_root, days)
