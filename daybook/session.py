@@ -12,6 +12,9 @@ from daybook.sources.tables import SalesInputs
 # Session setting naming the folder (under the shared folder) that holds the
 # lakes; separate namespaces keep independent environments apart.
 NAMESPACE_CONF = "spark.daybook.namespace"
+# Bumped whenever the lake layout or the meaning of its markers changes, so
+# a lake written by an older release is never resumed by a newer one.
+LAKE_LAYOUT_VERSION = "3"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,4 +40,4 @@ def lake_for_inputs(spark: SparkSession, inputs: SalesInputs, name: str = "lake"
     """
     key = fs.fingerprint(spark, list(inputs.paths)) if inputs.paths else "adhoc"
     space = spark.conf.get(NAMESPACE_CONF, "daybook")
-    return Lake(spark, f"{shared_dir(spark)}/{space}/{name}-{key}", fmt=fmt)
+    return Lake(spark, f"{shared_dir(spark)}/{space}/v{LAKE_LAYOUT_VERSION}/{name}-{key}", fmt=fmt)
