@@ -113,6 +113,8 @@ def job_daily(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
 
     For a date after the first, the hold input is the snapshot the backfill
     chain left the day before, so the result matches a date-by-date run.
+    The final rows are also appended to the job's warehouse table (a copy
+    of the published table on its first run).
     """
     inputs = load_inputs(spark, tables_dir)
     if run_date == FIRST_RUN_DATE:
@@ -121,7 +123,10 @@ def job_daily(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
     else:
         lake = _backfill_lake(spark, inputs)
         backfill(spark, inputs, lake, date_range(FIRST_RUN_DATE, run_date - dt.timedelta(days=1)))
-    result = run_daily(spark, inputs, lake, run_date)
+    warehouse = TableWarehouse(spark, f"{_daily_lake(spark, inputs, 'job-daily').root}/warehouse")
+    if warehouse.version() is None:
+        warehouse.replace(inputs.published)
+    result = run_daily(spark, inputs, lake, run_date, warehouse=warehouse)
     return lake.read_stage("final", [result.run_date]).drop("run_date")
 
 
