@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 
 def _usd_sum() -> F.Column:
-    return F.sum("sale_amount_usd")
+    """Sum of USD amounts in exact cents, so totals (and ranks on ties) do not depend on the
+    order in which partitions are added up."""
+    return F.sum(F.col("sale_amount_usd").cast("decimal(38,2)")).cast("double")
 
 
 def daily_revenue(final: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def top_by_revenue(final: DataFrame, key: str, k: int = 10, with_share: bool = F
     )
     cols = ["rank", key, "total_usd"]
     if with_share:
-        grand = totals.select(F.sum("total_usd")).scalar()
+        grand = totals.select(F.sum(F.col("total_usd").cast("decimal(38,2)")).cast("double")).scalar()
         ranked = ranked.withColumn("share", F.col("total_usd") / grand)
         cols.append("share")
     return ranked.select(*cols)
@@ -78,7 +80,8 @@ def _daily_usd(final: DataFrame, key: str) -> DataFrame:
 def running_revenue_by_product(final: DataFrame) -> DataFrame:
     """Per product and run date: that date's USD and the running total up to it."""
     w = Window.partitionBy("product_id").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    return _daily_usd(final, "product_id").withColumn("cumulative_usd", F.sum("day_usd").over(w))
+    cumulative = F.sum(F.col("day_usd").cast("decimal(38,2)")).over(w).cast("double")
+    return _daily_usd(final, "product_id").withColumn("cumulative_usd", cumulative)
 
 
 def vendor_day_over_day(final: DataFrame) -> DataFrame:
@@ -148,12 +151,12 @@ def revenue_by_vendor_country(final: DataFrame, vendor_countries: DataFrame) ->
     one row per vendor; a vendor listing several countries counts under each.
     """
     per_vendor = final.groupBy("vendor_id").agg(
-        F.count(F.lit(1)).alias("_n"), _usd_sum().alias("_usd")
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("sale_amount_usd").cast("decimal(38,2)")).alias("_usd")
     )
     vc = vendor_countries.select(F.col("vendor_id").alias("_vid"), "vendor_add_country").distinct()
     j = per_vendor.join(vc, per_vendor["vendor_id"] == vc["_vid"], "left")
     return j.groupBy("vendor_add_country").agg(
-        F.sum("_n").cast("bigint").alias("n_rows"), F.sum("_usd").alias("total_usd")
+        F.sum("_n").cast("bigint").alias("n_rows"), F.sum("_usd").cast("double").alias("total_usd")
     )
 
 
