@@ -61,3 +61,41 @@ def test_price_currency_mismatch(frames):
 def test_amount_drift(frames):
     inputs, valid, _, con = frames
     check(losses.amount_drift(valid, type_products(inputs.products)), con, "amount_drift")
+
+
+def test_asof_price(spark, frames):
+    from daybook.operators.dimensions import asof_price, history
+
+    inputs, valid, _, con = frames
+    hist = history(type_products(inputs.products), "product_id", "product_updated_date")
+    con.register("history_pdf", hist.toPandas())
+    con.execute("CREATE OR REPLACE TABLE history AS SELECT * FROM history_pdf")
+    check(asof_price(valid, hist), con, "asof_price")
+
+
+def test_approximate_distinct_counts_within_five_percent(spark):
+    from daybook.plans import reports
+
+    d = tables_dir(SMALL)
+    exact = {r.drop_date: r for r in reports.daily_distinct_counts(spark, d).collect()}
+    for r in reports.approx_distinct_products_daily(spark, d).collect():
+        e = exact[r.drop_date]
+        assert r.n_lines == e.n_lines
+        for c in ("n_products", "n_vendors", "n_sale_ids"):
+            assert abs(getattr(r, c) - getattr(e, c)) <= 0.05 * getattr(e, c)
+
+
+def test_heavy_hitters_bounds(spark):
+    from daybook.plans import reports
+
+    d = tables_dir(SMALL)
+    drops = load_inputs(spark, d).drops
+    total = drops.count()
+    exact = {r.product_id: r.n for r in drops.groupBy("product_id").agg({"*": "count"}).toDF("product_id", "n").collect()}
+    got = {r.product_id: r.est_lines for r in reports.approx_top_products(spark, d).collect()}
+    for pid, n in exact.items():
+        if pid is not None and n >= 0.01 * total and pid not in ("NaN", "nan", "NA", "", "N/A", "NULL", "null", "None"):
+            assert pid in got
+    for pid, est in got.items():
+        assert exact[pid] >= 0.005 * total
+        assert abs(est - exact[pid]) <= 0.001 * total
