@@ -6,7 +6,7 @@ WITH typed AS (
 ),
 rows AS (SELECT DISTINCT * FROM typed),
 dates AS (SELECT DISTINCT product_id, product_updated_date AS d FROM typed),
-spans AS (SELECT product_id, d, lead(d) OVER (PARTITION BY product_id ORDER BY d) AS nxt FROM dates)
+spans AS (SELECT product_id, d, lead(d) OVER (PARTITION BY product_id ORDER BY d NULLS LAST) AS nxt FROM dates)
 SELECT r.product_id, r.product_name, r.product_price, r.product_price_currency,
     s.d AS valid_from, s.nxt AS valid_to, s.nxt IS NULL AS is_current
 FROM rows r JOIN spans s ON r.product_id = s.product_id AND r.product_updated_date IS NOT DISTINCT FROM s.d

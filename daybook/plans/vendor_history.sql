@@ -6,7 +6,7 @@ WITH typed AS (
 ),
 rows AS (SELECT DISTINCT * FROM typed),
 dates AS (SELECT DISTINCT vendor_id, vendor_updated_date AS d FROM typed),
-spans AS (SELECT vendor_id, d, lead(d) OVER (PARTITION BY vendor_id ORDER BY d) AS nxt FROM dates)
+spans AS (SELECT vendor_id, d, lead(d) OVER (PARTITION BY vendor_id ORDER BY d NULLS LAST) AS nxt FROM dates)
 SELECT r.vendor_id, r.vendor_name, r.vendor_add_street, r.vendor_add_city, r.vendor_add_state, r.vendor_add_country,
     r.vendor_add_zip, s.d AS valid_from, s.nxt AS valid_to, s.nxt IS NULL AS is_current
 FROM rows r JOIN spans s ON r.vendor_id = s.vendor_id AND r.vendor_updated_date IS NOT DISTINCT FROM s.d

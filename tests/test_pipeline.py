@@ -25,16 +25,21 @@ SQL_DIR = Path(runs.__file__).parent
 SMALL = "sf0.001"
 
 
+# the small scale and the copy of the tables with NULLs, repeated rows and repeated keys
+SCALES = [SMALL, "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize(
     "name", sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 )
-def test_query_matches_its_sql(spark, name):
+def test_query_matches_its_sql(spark, name, scale):
     fn = getattr(runs, name, None)
     if fn is None:
         from daybook.plans import reports
 
         fn = getattr(reports, name)
-    d = tables_dir(SMALL)
+    d = tables_dir(scale)
     assert_same(fn(spark, d), d, (SQL_DIR / f"{name}.sql").read_text())
 
 
@@ -45,8 +50,9 @@ def test_daily_job_equals_its_stages_run_one_after_another(spark):
     assert Counter(map(tuple, chained.collect())) == Counter(map(tuple, staged.collect()))
 
 
-def test_hold_chain_matches_row_model(spark, scratch):
-    d = tables_dir(SMALL)
+@pytest.mark.parametrize("scale", SCALES)
+def test_hold_chain_matches_row_model(spark, scratch, scale):
+    d = tables_dir(scale)
     inputs = load_inputs(spark, d)
     lake = Lake(spark, scratch)
     days = date_range(dt.date(2024, 3, 4), dt.date(2024, 3, 31))
