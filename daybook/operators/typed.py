@@ -38,7 +38,26 @@ def by_position(df: DataFrame, names: list[str], keep: list[str] | None = None)
     return df.select(*[F.col(c) for c in keep], *[F.col(f"`{o}`").alias(n) for o, n in zip(rest, names)])
 
 
+_EXPR_CACHE: dict[tuple, list] = {}
+
+
 def _sale_exprs(prefix_cols: list[str]) -> list:
+    """Typing expressions of the seven sale columns (plus pass-through columns).
+
+    The expressions refer to columns by name only, so one list serves every
+    DataFrame with those columns; it is built once per Spark context instead
+    of once per daily run (each function call is a round trip to the JVM).
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), tuple(prefix_cols))
+    cached = _EXPR_CACHE.get(key)
+    if cached is None:
+        cached = _EXPR_CACHE[key] = _build_sale_exprs(prefix_cols)
+    return list(cached)
+
+
+def _build_sale_exprs(prefix_cols: list[str]) -> list:
     q = null_if_missing("quantity_sold")
     a = null_if_missing("sale_amount")
     d = null_if_missing("sale_date")
