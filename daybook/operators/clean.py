@@ -86,9 +86,20 @@ def released_rows(hold: DataFrame, landing: DataFrame) -> DataFrame:
     return hold.join(resent, hold["sale_id"] == resent["_resent_id"], "left_semi").select(*HOLD_COLUMNS)
 
 
-def new_hold(rejected: DataFrame, carried: DataFrame) -> DataFrame:
-    """Today's rejects plus carried rows, each distinct row once (NULLs compare equal)."""
-    return rejected.unionByName(carried).distinct()
+def new_hold(rejected: DataFrame, carried: DataFrame, hold_is_distinct: bool = False) -> DataFrame:
+    """Today's rejects plus carried rows, each distinct row once (NULLs compare equal).
+
+    When the input hold set is already distinct, a carried row with a sale
+    id can equal no reject (its id was not resent today, every reject's id
+    was) and no other carried row, so only the rejects and the carried rows
+    without an id go through the distinct: the bulk of the hold set is not
+    shuffled a second time.
+    """
+    if not hold_is_distinct:
+        return rejected.unionByName(carried).distinct()
+    with_id = carried.where(F.col("sale_id").isNotNull())
+    without_id = carried.where(F.col("sale_id").isNull())
+    return rejected.unionByName(without_id).distinct().unionByName(with_id)
 
 
 @dataclass(frozen=True)
@@ -115,8 +126,13 @@ class CleanResult:
         return valid.unionByName(held)
 
 
-def clean_day(landing: DataFrame, hold: DataFrame) -> CleanResult:
-    """Run the repair/validate/hold stage for one day's typed landing lines."""
+def clean_day(landing: DataFrame, hold: DataFrame, hold_is_distinct: bool = False) -> CleanResult:
+    """Run the repair/validate/hold stage for one day's typed landing lines.
+
+    ``hold_is_distinct`` tells that no row of ``hold`` appears twice (true of
+    every snapshot this stage writes), which lets the new hold set skip
+    re-deduplicating the carried rows.
+    """
     landing = landing.select(*SALE_COLUMNS)
     hold = hold.select(*HOLD_COLUMNS)
     combined = combine_with_hold(landing, hold)
@@ -130,7 +146,7 @@ def clean_day(landing: DataFrame, hold: DataFrame) -> CleanResult:
         rejected=rejected,
         carried=carried,
         released=released_rows(hold, landing),
-        new_hold=new_hold(rejected, carried),
+        new_hold=new_hold(rejected, carried, hold_is_distinct),
     )
 
 

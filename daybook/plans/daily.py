@@ -81,7 +81,9 @@ def seed_hold(lake: Lake, inputs: SalesInputs, first_day: dt.date) -> None:
 
 def clean_of_day(lake: Lake, inputs: SalesInputs, day: dt.date) -> CleanResult:
     """The clean stage of ``day`` against the latest hold snapshot before it (lazy)."""
-    return clean_day(landing_of_day(inputs, day, lake), lake.read_hold_before(day))
+    prev = lake.latest_snapshot_before(day)
+    hold = lake.read_hold(prev) if prev is not None else lake.read_hold_before(day)
+    return clean_day(landing_of_day(inputs, day, lake), hold, lake.hold_is_distinct(prev))
 
 
 @dataclass

@@ -151,15 +151,28 @@ class Lake:
         return r.parquet(*paths)
 
     # ----- clean stage -------------------------------------------------------
-    def write_clean(self, day: dt.date, labelled: DataFrame) -> None:
-        """Replace run date ``day``'s valid rows and hold snapshot in one write, then mark it."""
+    def write_clean(self, day: dt.date, labelled: DataFrame, hold_distinct: bool = True) -> None:
+        """Replace run date ``day``'s valid rows and hold snapshot in one write, then mark it.
+
+        The marker records whether the snapshot is known to hold no row twice
+        (true of every snapshot the clean stage computes).
+        """
         self._write(labelled.select(*CLEAN_COLUMNS), self.stage_dir("clean", day), partition_by=["status"])
-        self.mark_done("clean", [day])
+        fs.write_text(self.spark, self._marker("clean", day), "distinct" if hold_distinct else "imported")
 
     def write_hold_snapshot(self, day: dt.date, hold: DataFrame) -> None:
-        """Store a hold set as the snapshot of ``day`` (used to import a previous system's hold)."""
+        """Store a hold set as the snapshot of ``day`` (used to import a previous system's hold).
+
+        An imported hold set is stored as given, so it is not known to be distinct.
+        """
         labelled = hold.select(F.lit(STATUS_HELD).alias("status"), *HOLD_COLUMNS)
-        self.write_clean(day, labelled)
+        self.write_clean(day, labelled, hold_distinct=False)
+
+    def hold_is_distinct(self, day: dt.date | None) -> bool:
+        """True when the snapshot of ``day`` was computed by the clean stage (so no row repeats)."""
+        if day is None:
+            return True
+        return fs.read_text(self.spark, self._marker("clean", day)) == "distinct"
 
     def _status_paths(self, days: Iterable[dt.date], status: str) -> list[str]:
         paths = []
