@@ -161,3 +161,22 @@ def test_closed_form_upsert_equals_merging_date_by_date(spark, scratch):
     twice = merge_by_sale_id(merge_by_sale_id(published, final), final).where("sale_id IS NOT NULL")
     with_id = Counter({k: v for k, v in once.items() if k[0] is not None})
     assert Counter(map(tuple, twice.collect())) == with_id
+
+
+def test_daily_run_from_landing_dumps_equals_run_from_table(spark, scratch):
+    d = tables_dir(SMALL)
+    inputs = load_inputs(spark, d)
+    day = dt.date(2024, 3, 4)
+    from_table = Lake(spark, scratch + "/table")
+    from_dumps = Lake(spark, scratch + "/dumps")
+    from_dumps.land(inputs.drops)
+    assert from_dumps.landed()
+    a = run_daily(spark, inputs, from_table, day)
+    b = run_daily(spark, inputs, from_dumps, day)
+    assert Counter(map(tuple, from_dumps.read_clean(day).collect())) == Counter(
+        map(tuple, from_table.read_clean(day).collect())
+    )
+    assert Counter(map(tuple, from_dumps.read_stage("final", [day]).collect())) == Counter(
+        map(tuple, from_table.read_stage("final", [day]).collect())
+    )
+    del a, b
