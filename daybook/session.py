@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 from daybook.sources import fs
@@ -21,7 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
     It is shared by every executor, unlike a machine-local temp folder, so
-    written snapshots survive the loss of any executor.
+    written snapshots survive the loss of any executor. Only a session with a
+    local master, where all executors are this machine, gets a temp folder
+    when none is set.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -29,6 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+        return shared_dir(spark)
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
