@@ -33,25 +33,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block of texts, and for each text (and the end) the number of its first word."""
+    codes, letters, _ = _factors()
+    block = codes[data[at[0] : at[-1]]]
+    inside = block != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    own = at - at[0]
+    first = own[:-1][own[:-1] < len(block)]
+    begins[first] = inside[first]  # a word ends with its text
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+    place = np.arange(len(block))
+    place[starts[0] :] -= np.repeat(starts, np.diff(starts, append=len(block)))
+    return mix(np.add.reduceat(block * letters[place % PLACES], starts)), np.searchsorted(starts, own)
+
+
 def shingle_sets(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text of a batch, in order."""
-    codes, letters, places = _factors()
+    _, _, places = _factors()
     for lo, hi in blocks_of(at, 1 << 20):
-        block = codes[data[at[lo] : at[hi]]]
-        inside = block != 0
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
-        own = at[lo : hi + 1] - at[lo]
-        first = own[:-1][own[:-1] < len(block)]
-        begins[first] = inside[first]  # a word ends with its text
-        starts = np.flatnonzero(begins)
-        if len(starts):
-            place = np.arange(len(block))
-            place[starts[0] :] -= np.repeat(starts, np.diff(starts, append=len(block)))
-            words = mix(np.add.reduceat(block * letters[place % PLACES], starts))
-        else:
-            words = np.zeros(0, np.uint64)
-        borders = np.searchsorted(starts, own)
+        words, borders = word_hashes(data, at[lo : hi + 1])
         n = len(words) - WORDS + 1
         runs = np.zeros(max(n, 0), np.uint64)
         for k in range(WORDS if n > 0 else 0):
