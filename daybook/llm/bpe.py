@@ -272,8 +272,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Broadcast[dict]) -> DataFra
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
 
 
-def token_digests(docs: DataFrame, file_text: str) -> DataFrame:
-    """Number of tokens of each text, and digests of its ids and of the text decoded from them."""
+def token_digests(docs: DataFrame, file_text: str, with_ids: bool = False) -> DataFrame:
+    """Number of tokens of each text, and digests of its ids and of the text decoded from them; the ids too if asked for."""
     vocabulary = share_vocabulary(docs.sparkSession, file_text)
     decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
     return decoded.select(
@@ -281,6 +281,7 @@ def token_digests(docs: DataFrame, file_text: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *(["ids"] if with_ids else []),
     )
 
 

@@ -101,18 +101,19 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return [round(x, 4) for x in ratios]
 
 
-def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
+def judge(docs: DataFrame, ratios: list[float], carried: str = "doc_id", threshold: float = THRESHOLD) -> DataFrame:
     """Counts, score and verdict of every document.
 
-    A null or empty text has no words and fails the base rule. Columns other
-    than ``doc_id`` and ``text`` are ignored; repeated rows stay repeated.
+    A null or empty text has no words and fails the base rule. Of ``docs``
+    only ``text`` and the ``carried`` column are used, and the latter is
+    returned in front; repeated rows stay repeated.
     """
     model = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
-    parts = docs.select("doc_id", text.alias("text"), words_of(F.col("text")).alias("words"))
+    parts = docs.select(carried, text.alias("text"), words_of(F.col("text")).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda s: F.btrim(s, F.lit(SPACE)) != "")
     counted = parts.select(
-        "doc_id",
+        carried,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
@@ -121,7 +122,7 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) ->
     )
     total = F.aggregate(ngram_buckets("hashes"), F.lit(0.0), lambda a, b: a + F.get(model, b))
     scored = counted.select(
-        "doc_id",
+        carried,
         "n_words",
         "word_chars",
         "n_symbols",
@@ -130,7 +131,9 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) ->
         F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).alias("score"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
+    judged = scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold))
+    # Without this step, a caller's filter would move below the word arrays and work them out anew for every word.
+    return judged.select(F.explode(F.array(F.struct(*judged.columns))).alias("all")).select("all.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
