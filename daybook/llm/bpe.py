@@ -37,8 +37,8 @@ from daybook.sources.tables import read_table
 WORD_VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 # Runs of text whose ids a Python worker remembers; beyond it, only those it still meets are kept.
-REMEMBERED_RUNS = 600_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_RUNS = 250_000
+REMEMBERED_PAIRS = 250_000
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -261,13 +261,17 @@ def decode_documents(encoded: DataFrame, vocabulary: Broadcast[dict]) -> DataFra
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = table_of(vocabulary)
         for batch in batches:
-            lists = batch.column("ids")
-            decoded = []
-            for k in range(len(lists)):
-                ids = lists[k].values
-                data, _ = table.copy(ids.to_numpy().astype(np.int64)) if ids is not None else (b"", None)
-                decoded.append(bytes(data)[:-1].decode())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
+            ids = batch.column("ids").value_lengths().fill_null(0).to_numpy()
+            for lo, hi in blocks_of(np.concatenate([[0], np.cumsum(ids)]), 1 << 20):
+                part = batch.slice(lo, hi - lo)
+                data, ends = table.copy(part.column("ids").flatten().to_numpy().astype(np.int64))
+                last = np.cumsum(ids[lo:hi])
+                # Each text ends before the space behind its last token.
+                stops = np.where(last > 0, ends[np.maximum(last - 1, 0)] if len(ends) else 0, 0)
+                written, starts = data.tobytes(), [0, *stops[:-1].tolist()]
+                decoded = [written[a : max(a, b - 1)] for a, b in zip(starts, stops.tolist(), strict=True)]
+                texts = pa.array(decoded, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
 
