@@ -41,6 +41,8 @@ class LanguageModel:
 
 def codewords(n: int) -> np.ndarray:
     """All distinct splits of up to 5 languages in two; for more, the farthest apart of some random codes."""
+    if n < 2:
+        return np.zeros((n, 0), int)
     if n <= 5:
         bits = np.array([[(k >> i) & 1 for k in range(1, 2 ** max(n - 1, 0))] for i in range(n)]).reshape(n, -1)
         return 2 * bits - 1

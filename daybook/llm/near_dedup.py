@@ -86,6 +86,8 @@ def estimate(one: str, two: str) -> Column:
 
 def _compare(band: int, left: list[tuple], right: list[tuple]) -> Iterator[tuple[int, int]]:
     """Confirmed links between the components of two blocks (or within one block, given twice)."""
+    if not left or not right:  # all members of a bucket fell into other blocks
+        return
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
