@@ -26,16 +26,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text."""
     run = RunFolder(spark, "drop-copies")
-    found = exact_dedup.find_copies(docs, run).groupBy("doc_id", "text_sha256")
-    found = found.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    # Only what differs from "one row, kept" is joined; written first, so that Spark knows its size.
-    other = run.save(found.where("not kept or rows > 1").withColumnRenamed("doc_id", "id"), "other")
-    texts = docs.select(F.struct(*docs.columns).alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
-    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col("sha") == F.col("text_sha256"))
-    single = texts.join(other, same, "left_anti").select("row.*")
+    rows_of = F.xxhash64("doc_id", "text_sha256").alias("key")
+    found = exact_dedup.find_copies(docs, run).groupBy(rows_of).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    # Only what differs from "one row, kept" is joined: one number each, written first, so that Spark knows the size.
+    dropped = run.save(found.where("not kept").select("key"), "dropped")
+    repeated = run.save(found.where("kept and rows > 1").select("key"), "repeated")
+    sha = F.sha2(F.coalesce("text", F.lit("")), 256)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.col("doc_id").cast("long"), sha).alias("key"))
+    rows = rows.join(dropped, "key", "left_anti")
+    if repeated.isEmpty():
+        return rows.select("row.*")
     # The row that stays of a text may itself be repeated, id and all.
-    repeated = texts.join(other.where("kept"), same, "left_semi").groupBy("row.doc_id", "sha").agg(F.first("row").alias("row"))
-    return single.union(repeated.select("row.*"))
+    once = rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(repeated, "key", "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
