@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 def _usd_sum() -> F.Column:
     """Sum of USD amounts in exact cents, so totals (and ranks on ties) do not depend on the
-    order in which partitions are added up."""
-    return F.sum(F.col("sale_amount_usd").cast("decimal(38,2)")).cast("double")
+    order in which partitions are added up. Amounts too large for cents are added as doubles."""
+    amount = F.col("sale_amount_usd")
+    large = F.when(F.abs(amount) >= 1e15, amount)
+    cents = F.sum(F.when(F.abs(amount) < 1e15, amount).cast("decimal(18,2)")).cast("double")
+    return F.when(F.count(large) == 0, cents).otherwise(F.coalesce(cents, F.lit(0.0)) + F.sum(large))
 
 
 def daily_revenue(final: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ folders); table data is always read and written by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,13 +23,20 @@ def exists(spark: SparkSession, uri: str) -> bool:
 
 
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
-    """Write a small text file, overwriting any previous one in place."""
-    p, fs = _path(spark, uri)
-    out = fs.create(p, True)
+    """Write a small text file; a previous one is replaced in one step, so readers see the old or the new text."""
+    temporary, fs = _path(spark, f"{uri}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temporary, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    target = hadoop.Path(uri)
+    context = hadoop.FileContext.getFileContext(fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(temporary), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, uri: str) -> str | None:

@@ -45,6 +45,10 @@ def _iso(day: dt.date) -> str:
     return day.isoformat()
 
 
+# Text of a date's marker while its output is being replaced.
+REWRITING = "rewriting"
+
+
 class Lake:
     """Dated stage folders under ``root``; see the module docstring for the layout."""
 
@@ -111,16 +115,25 @@ class Lake:
         return f"{self.root}/_progress/{stage}/{_iso(day)}"
 
     def is_done(self, stage: str, day: dt.date) -> bool:
-        return fs.exists(self.spark, self._marker(stage, day))
+        return fs.read_text(self.spark, self._marker(stage, day)) not in (None, REWRITING)
+
+    def _begin(self, stage: str, days: Iterable[dt.date]) -> None:
+        """Withdraw the markers of dates about to be rewritten, so a stopped rewrite doesn't count as done."""
+        for d in days:
+            if self.is_done(stage, d):
+                fs.write_text(self.spark, self._marker(stage, d), REWRITING)
 
     def mark_done(self, stage: str, days: Iterable[dt.date]) -> None:
         for d in days:
             fs.write_text(self.spark, self._marker(stage, d), _iso(d))
 
     def done_days(self, stage: str) -> list[dt.date]:
-        names = fs.list_names(self.spark, f"{self.root}/_progress/{stage}")
+        return [d for d in self._marked_days(stage) if self.is_done(stage, d)]
+
+    def _marked_days(self, stage: str) -> list[dt.date]:
+        """Dates that were completed once, also those whose rewrite was stopped."""
         out = []
-        for n in names:
+        for n in fs.list_names(self.spark, f"{self.root}/_progress/{stage}"):
             try:
                 out.append(dt.date.fromisoformat(n))
             except ValueError:
@@ -157,6 +170,7 @@ class Lake:
         The marker records whether the snapshot is known to hold no row twice
         (true of every snapshot the clean stage computes).
         """
+        self._begin("clean", [day])
         self._write(labelled.select(*CLEAN_COLUMNS), self.stage_dir("clean", day), partition_by=["status"])
         fs.write_text(self.spark, self._marker("clean", day), "distinct" if hold_distinct else "imported")
 
@@ -183,7 +197,12 @@ class Lake:
         return paths
 
     def read_hold(self, day: dt.date) -> DataFrame:
-        """Typed hold snapshot of ``day``; an absent snapshot reads as an empty hold set."""
+        """Typed hold snapshot of ``day``; an absent snapshot reads as an empty hold set.
+
+        A date that is marked done but has lost its output is an error.
+        """
+        if self.is_done("clean", day) and not fs.exists(self.spark, self.stage_dir("clean", day)):
+            raise RuntimeError(f"the clean output of {day} is marked done but missing")
         paths = self._status_paths([day], STATUS_HELD) if self.is_done("clean", day) else []
         if not paths:
             return self.spark.createDataFrame([], _hold_ddl())
@@ -192,7 +211,9 @@ class Lake:
         return type_hold(self._read_text(paths, HOLD_COLUMNS))
 
     def latest_snapshot_before(self, day: dt.date) -> dt.date | None:
-        earlier = [d for d in self.done_days("clean") if d < day]
+        earlier = [d for d in self._marked_days("clean") if d < day]
+        if earlier and not self.is_done("clean", earlier[-1]):
+            raise RuntimeError(f"the rewrite of {earlier[-1]} was stopped; run that date again before {day}")
         return earlier[-1] if earlier else None
 
     def read_hold_before(self, day: dt.date) -> DataFrame:
@@ -240,6 +261,7 @@ class Lake:
     def write_stage_day(self, stage: str, day: dt.date, df: DataFrame) -> None:
         """Replace one run date's folder of ``stage`` (also when ``df`` is empty), then mark it."""
         cols = ENRICHED_COLUMNS if stage == "enriched" else FINAL_COLUMNS
+        self._begin(stage, [day])
         self._write(df.select(*cols), self.stage_dir(stage, day))
         self.mark_done(stage, [day])
 
@@ -250,6 +272,7 @@ class Lake:
         ``df``; the committer publishes all of them only when the job succeeds.
         """
         cols = ENRICHED_COLUMNS if stage == "enriched" else FINAL_COLUMNS
+        self._begin(stage, days)
         self._write(
             df.select(F.col("run_date").cast("string").alias("run_date"), *cols),
             self.stage_root(stage),

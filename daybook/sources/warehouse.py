@@ -13,6 +13,8 @@ Two interchangeable connections share one small interface
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,13 @@ class TableWarehouse:
         fs.write_text(self.spark, self._pointer(), "\n".join([str(nxt), *labels]))
 
 
+def day_predicates(days: list[dt.date | None]) -> list[str]:
+    """Conditions that part a table by sale day; rows without a date have one of their own."""
+    known = sorted(d for d in days if d is not None)
+    spans = [f"sale_date >= '{d}' AND sale_date < '{d + dt.timedelta(days=1)}'" for d in known]
+    return [*spans, "sale_date IS NULL"]
+
+
 class JdbcWarehouse:
     """Warehouse table behind a JDBC URL; credentials come from ``properties``."""
 
@@ -84,8 +93,6 @@ class JdbcWarehouse:
         properties: dict[str, str] | None = None,
         write_partitions: int = 8,
         batch_size: int = 10_000,
-        read_partitions: int = 8,
-        partition_column: str = "sale_amount_usd",
     ):
         self.spark = spark
         self.url = url
@@ -93,8 +100,6 @@ class JdbcWarehouse:
         self.properties = dict(properties or {})
         self.write_partitions = write_partitions
         self.batch_size = batch_size
-        self.read_partitions = read_partitions
-        self.partition_column = partition_column
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, **self.properties}
@@ -126,27 +131,14 @@ class JdbcWarehouse:
         )
 
     def read(self) -> DataFrame:
-        """Read the whole table in ``read_partitions`` parallel ranges of ``partition_column``."""
-        c = self.partition_column
-        bounds = (
+        """Read the whole table in parallel, one sale day to a partition."""
+        days = (
             self.spark.read.format("jdbc")
             .options(**self._options())
-            .option("query", f"SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM {self.table}")
+            .option("query", f"SELECT DISTINCT CAST(sale_date AS DATE) AS sale_day FROM {self.table}")
             .load()
-            .collect()[0]
-        )
-        reader = (
-            self.spark.read.format("jdbc")
-            .options(**self._options())
-            .option("dbtable", self.table)
-            .option("preferTimestampNTZ", "true")
+            .collect()
         )
-        if bounds["lo"] is not None:
-            reader = (
-                reader.option("partitionColumn", c)
-                .option("lowerBound", str(bounds["lo"]))
-                .option("upperBound", str(bounds["hi"]))
-                .option("numPartitions", str(self.read_partitions))
-            )
-        df = reader.load()
+        properties = {**self.properties, "preferTimestampNTZ": "true"}
+        df = self.spark.read.jdbc(self.url, self.table, predicates=day_predicates([r[0] for r in days]), properties=properties)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FINAL_SCHEMA.fields])
