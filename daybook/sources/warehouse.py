@@ -4,8 +4,8 @@ Two interchangeable connections share one small interface
 (``append``, ``read``, ``replace``):
 
 * ``JdbcWarehouse``  a database table over JDBC. Appends run as parallel
-  batched inserts (``numPartitions``, ``batchsize``); reads split into
-  parallel ranges of a numeric column; the table is created on first write.
+  batched inserts (``numPartitions``, ``batchsize``); reads take
+  one sale day to a partition; the table is created on first write.
 * ``TableWarehouse`` a Parquet table in a folder. ``replace`` writes a new
   version beside the current one and then switches a pointer file, so
   readers see the old or the new contents, never a mix.
