@@ -47,8 +47,9 @@ class TableWarehouse:
     def _dir(self, version: int) -> str:
         return f"{self.path}/v={version}"
 
-    def read(self) -> DataFrame:
-        v = self.version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier ``version``."""
+        v = self.version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], FINAL_SCHEMA)
         return self.spark.read.schema(FINAL_SCHEMA).parquet(self._dir(v))
