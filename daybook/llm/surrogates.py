@@ -86,7 +86,10 @@ def pour(kind: str, form: str, entity: str) -> str:
 
 
 def compiled() -> re.Pattern:
-    return re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS))
+    """One pattern for all kinds; a cheap test of the place comes first, as most places in a text can't start a mention."""
+    groups = {kind: f"(?P<{kind}>{pattern})" for kind, pattern in KINDS}
+    email, name = groups.pop("email"), groups.pop("name")
+    return re.compile(f"(?<![A-Za-z0-9]){email}|(?=[\\d+(])(?:{'|'.join(groups.values())})|(?<= )(?:{name})")
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
