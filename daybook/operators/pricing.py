@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from daybook.functions.money import line_amount, usd_amount
 from daybook.schemas import ENRICHED_COLUMNS, FINAL_COLUMNS, SALE_COLUMNS
 
-# A rate list has one row per currency; ISO 4217 has under 200 codes.
-RATE_BROADCAST_ROWS = 10_000
-
 
 def price_sales(valid: DataFrame, products: DataFrame) -> DataFrame:
     """Inner-join valid sales to typed product rows on exact ``product_id``.
@@ -45,8 +42,8 @@ def convert_to_usd(enriched: DataFrame, rates: DataFrame) -> DataFrame:
 
     Codes compare as exact text, so ``usd`` or `` INR`` find nothing and a
     code listed twice doubles its sales. A NULL or zero rate keeps the row
-    with a NULL USD amount. ``rates`` is broadcast when it holds at most
-    ``RATE_BROADCAST_ROWS`` rows (checked), else shuffled.
+    with a NULL USD amount. As with prices, Spark chooses the join by the
+    sizes it finds.
     """
     extra = [c for c in enriched.columns if c not in ENRICHED_COLUMNS]
     r = rates.select(F.col("currency_code").alias("_code"), "exchange_rate")

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Bands of amounts in which the vendors of a product are ranked.
+RANK_BANDS = 100
+
+
 def _usd_sum() -> F.Column:
     """Sum of USD amounts in exact cents, so totals (and ranks on ties) do not depend on the
     order in which partitions are added up. Amounts too large for cents are added as doubles."""
@@ -127,14 +131,35 @@ def late_correction_impact(final: DataFrame) -> DataFrame:
 
 
 def product_vendor_pairs(final: DataFrame) -> DataFrame:
-    """Volume per (product, vendor) and each vendor's USD rank within the product."""
+    """Volume per (product, vendor) and each vendor's USD rank within the product.
+
+    A product may be sold by a large share of all vendors, so its pairs are
+    ranked in bands of amounts: the rank is that within the band plus the
+    number of the product's pairs in higher bands. The bands' limits are
+    approximate percentiles over all pairs; they deal the work and don't
+    affect the ranks. Pairs without an amount tie for the last rank.
+    """
     pairs = final.groupBy("product_id", "vendor_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("quantity_sold").alias("total_quantity"),
         _usd_sum().alias("total_usd"),
     )
-    w = Window.partitionBy("product_id").orderBy(F.col("total_usd").desc_nulls_last())
-    return pairs.withColumn("vendor_rank", F.rank().over(w).cast("int"))
+    shares = [k / RANK_BANDS for k in range(1, RANK_BANDS)]
+    limits = pairs.select(F.percentile_approx("total_usd", shares).alias("limits")).scalar()
+    higher = F.size(F.filter("_limits", lambda limit: limit > F.col("total_usd")))
+    band = F.when(F.col("total_usd").isNull(), RANK_BANDS).otherwise(higher)
+    banded = pairs.withColumn("_limits", limits).withColumn("_band", band).drop("_limits")
+    before = Window.partitionBy("_product").orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = banded.groupBy(F.col("product_id").alias("_product"), "_band").agg(F.count(F.lit(1)).alias("_n"))
+    above = sizes.select(
+        "_product", F.col("_band").alias("_of_band"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_above")
+    )
+    same = F.col("product_id").eqNullSafe(F.col("_product")) & (F.col("_band") == F.col("_of_band"))
+    # All pairs without an amount have rank 1 in their band, so that band may be split in any way.
+    part = F.when(F.col("total_usd").isNull(), F.pmod(F.hash("vendor_id"), F.lit(RANK_BANDS))).otherwise(0)
+    within = Window.partitionBy("product_id", "_band", part).orderBy(F.col("total_usd").desc_nulls_last())
+    ranked = banded.withColumn("_rank", F.rank().over(within)).join(above, same)
+    return ranked.select(*pairs.columns, (F.col("_rank") + F.col("_above")).cast("int").alias("vendor_rank"))
 
 
 def fanout(final: DataFrame) -> DataFrame:

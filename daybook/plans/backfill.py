@@ -45,12 +45,6 @@ def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def drop_dates(inputs: SalesInputs) -> list[dt.date]:
-    """Distinct drop dates present in the landing table, in order (a tiny aggregate)."""
-    rows = inputs.drops.select("drop_date").distinct().orderBy("drop_date").collect()
-    return [r[0] for r in rows if r[0] is not None]
-
-
 def run_clean_chain(lake: Lake, inputs: SalesInputs, days: list[dt.date]) -> list[dt.date]:
     """Clean every date from the first one without a completion marker; return those dates."""
     start = next((i for i, d in enumerate(days) if not lake.is_done("clean", d)), len(days))

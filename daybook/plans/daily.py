@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.clean import CleanResult, clean_day
-from daybook.operators.joins import bounded_broadcast
-from daybook.operators.pricing import RATE_BROADCAST_ROWS, convert_to_usd, price_sales
+from daybook.operators.clean import CleanResult, clean_day, is_complete, release_report
+from daybook.operators.pricing import convert_to_usd, price_sales
 from daybook.operators.typed import type_hold, type_products, type_rates, type_sales
 from daybook.schemas import SALE_COLUMNS, STATUS_VALID
 from daybook.sources.lake import Lake
@@ -37,9 +37,8 @@ class Dimensions:
 
 
 def prepare_dimensions(inputs: SalesInputs) -> Dimensions:
-    """Type the dimensions once per job; the rate list is broadcast when proven small."""
-    rates = bounded_broadcast(type_rates(inputs.rates), RATE_BROADCAST_ROWS)
-    return Dimensions(products=type_products(inputs.products), rates=rates)
+    """Type the dimensions once per job."""
+    return Dimensions(products=type_products(inputs.products), rates=type_rates(inputs.rates))
 
 
 def landing_of_day(inputs: SalesInputs, day: dt.date, lake: Lake | None = None) -> DataFrame:
@@ -64,12 +63,6 @@ def ensure_staged(lake: Lake, inputs: SalesInputs) -> None:
         lake.stage_drops(inputs.drops)
 
 
-def ensure_landed(lake: Lake, inputs: SalesInputs) -> None:
-    """Lay the drop table out as dated landing dumps once per lake."""
-    if not lake.landed():
-        lake.land(inputs.drops)
-
-
 def seed_hold(lake: Lake, inputs: SalesInputs, first_day: dt.date) -> None:
     """Import the hold set left by the previous system as the snapshot before ``first_day``.
 
@@ -97,10 +90,12 @@ class DailyResult:
 
     def register_views(self, prefix: str = "") -> None:
         """Expose each stage as a temporary view for SQL: landing, hold_in, combined,
-        released, carried, rejected, new_hold, valid, enriched, final."""
+        released, carried, rejected, new_hold, valid, enriched, final; and their row
+        counts as stage_counts."""
         frames = stage_frames(self.clean, self.enriched, self.final)
         for name, df in frames.items():
             df.createOrReplaceTempView(f"{prefix}{name}")
+        self.stage_counts().createOrReplaceTempView(f"{prefix}stage_counts")
 
     def stage_counts(self) -> DataFrame:
         return stage_counts(self.clean, self.enriched, self.final)
@@ -122,16 +117,35 @@ def stage_frames(clean: CleanResult, enriched: DataFrame, final: DataFrame) -> d
 
 
 def stage_counts(clean: CleanResult, enriched: DataFrame, final: DataFrame) -> DataFrame:
-    """Row count per stage, one row each, computed in a single Spark job."""
-    frames = stage_frames(clean, enriched, final)
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows")
-        for name, df in frames.items()
+    """Row count per stage, one row each; stages that split the same rows are counted in one pass."""
+    rows = F.count(F.lit(1))
+    outcome = F.col("outcome")
+    passes = [
+        clean.landing.agg(rows.alias("landing")),
+        release_report(clean.hold_in, clean.landing).agg(
+            rows.alias("hold_in"),
+            F.count_if(outcome == "released").alias("released"),
+            F.count_if(outcome == "carried").alias("carried"),
+        ),
+        clean.combined.agg(
+            rows.alias("combined"), F.count_if(is_complete()).alias("valid"), F.count_if(~is_complete()).alias("rejected")
+        ),
+        clean.new_hold.agg(rows.alias("new_hold")),
+        enriched.agg(rows.alias("enriched")),
+        final.agg(rows.alias("final")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.union, [counts.unpivot([], counts.columns, "stage", "n_rows") for counts in passes])
+
+
+def count_stages(clean: CleanResult, enriched: DataFrame, final: DataFrame) -> DataFrame:
+    """``stage_counts`` computed now, with the combined and the priced rows each computed once."""
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (clean.combined, enriched)]
+    try:
+        counts = stage_counts(clean, enriched, final).collect()
+    finally:
+        for df in kept:
+            df.unpersist()
+    return final.sparkSession.createDataFrame(counts, "stage string, n_rows bigint")
 
 
 def run_daily(

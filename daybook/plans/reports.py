@@ -20,7 +20,7 @@ from daybook.plans.runs import (
     LAST_RUN_DATE,
     _backfill_lake,
     final_rows,
-    job_daily,
+    first_final_rows,
     priced_rows_all_dates,
     span_days,
     valid_rows_all_dates,
@@ -104,7 +104,7 @@ def vendor_enriched_sales(spark, tables_dir):
     """The first run date's final rows with the vendor's current name and address."""
     inputs = load_inputs(spark, tables_dir)
     current = latest_rows(type_vendors(inputs.vendors), "vendor_id", "vendor_updated_date")
-    return attach_vendor(job_daily(spark, tables_dir), current)
+    return attach_vendor(first_final_rows(spark, inputs), current)
 
 
 def approx_usd_quantiles(spark, tables_dir):

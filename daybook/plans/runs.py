@@ -20,21 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.clean import release_report as release_report_frame
-from daybook.operators.typed import type_hold, type_sales
+from daybook.operators.typed import type_hold, type_sales, type_vendors
 from daybook.operators.warehouse import dedupe_rows, merge_by_sale_id
 from daybook.plans.backfill import backfill, date_range, hold_after, rerun_date
 from daybook.plans.daily import (
     clean_of_day,
+    count_stages,
     landing_of_day,
     prepare_dimensions,
     run_daily,
     seed_hold,
-    stage_counts as stage_counts_frame,
 )
 from daybook.operators.pricing import convert_to_usd, price_sales
 from daybook.schemas import FINAL_COLUMNS, FINAL_SCHEMA, SALE_COLUMNS
 from daybook.session import lake_for_inputs
-from daybook.sources.delimited import text_reader, write_csv
+from daybook.sources.delimited import restore_line_breaks, spell_line_breaks, text_reader, write_csv
+from daybook.sources.delivery import deliver, read_delivery
 from daybook.sources.lake import type_stage_text
 from daybook.sources.tables import SalesInputs, load_inputs
 from daybook.sources.warehouse import TableWarehouse
@@ -48,13 +49,38 @@ def span_days() -> list[dt.date]:
 
 
 def _daily_lake(spark: SparkSession, inputs: SalesInputs, job: str = "daily"):
-    """Each single-date job keeps its own lake, so one job's rerun never replaces
-    the folders another job's result is still reading."""
-    return lake_for_inputs(spark, inputs, job)
+    """A lake for one run of a single-date job, so that no later run replaces
+    the folders this run's result is still reading."""
+    return lake_for_inputs(spark, inputs, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def _backfill_lake(spark: SparkSession, inputs: SalesInputs):
-    return lake_for_inputs(spark, inputs, "backfill")
+    """The lake that every report over the span shares; Parquet, so that reports read only their columns."""
+    return lake_for_inputs(spark, inputs, "backfill", fmt="parquet")
+
+
+def _job_warehouse(spark: SparkSession, inputs: SalesInputs) -> TableWarehouse:
+    """The warehouse the daily jobs append to, a copy of the published table at first."""
+    warehouse = TableWarehouse(spark, f"{lake_for_inputs(spark, inputs, 'jobs').root}/warehouse")
+    if warehouse.version() is None:
+        warehouse.replace(inputs.published)
+    return warehouse
+
+
+def delivered_inputs(spark: SparkSession, tables_dir: str, days: list[dt.date] | None = None) -> SalesInputs:
+    """The inputs read from delivered text files; of the landing area, only the folders of ``days``.
+
+    The files are written from the tables once per set of input tables.
+    """
+    tables = load_inputs(spark, tables_dir)
+    root = lake_for_inputs(spark, tables, "delivery").root
+    deliver(spark, tables, root)
+    return read_delivery(spark, root, tables, days)
+
+
+def first_final_rows(spark: SparkSession, inputs: SalesInputs) -> DataFrame:
+    """Final rows of the first run date, from the backfill's lake; nothing is published."""
+    return backfill(spark, inputs, _backfill_lake(spark, inputs), [FIRST_RUN_DATE]).drop("run_date")
 
 
 def _clean_into(lake, inputs: SalesInputs, run_date: dt.date) -> None:
@@ -77,7 +103,7 @@ def job_clean(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
     Returns the valid rows (status 'valid') and the new hold set (status
     'held') as written to the run date's folders.
     """
-    inputs = load_inputs(spark, tables_dir)
+    inputs = delivered_inputs(spark, tables_dir, [run_date])
     lake = _daily_lake(spark, inputs, "job-clean")
     _clean_into(lake, inputs, run_date)
     return lake.read_clean(run_date)
@@ -85,26 +111,26 @@ def job_clean(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
 
 def job_price(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
     """Price the day's valid rows (read from its valid folder) and replace its enriched folder."""
-    inputs = load_inputs(spark, tables_dir)
+    inputs = delivered_inputs(spark, tables_dir, [run_date])
     lake = _daily_lake(spark, inputs, "job-price")
     _price_into(lake, inputs, run_date)
     return lake.read_stage("enriched", [run_date]).drop("run_date")
 
 
 def job_convert(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
-    """Convert the day's priced rows to USD, replace the final folder and append to the warehouse."""
-    inputs = load_inputs(spark, tables_dir)
+    """Convert the day's priced rows to USD, replace the final folder and append to the warehouse.
+
+    The typed vendor dump is exposed as view ``daily_vendors``, to join to the final rows in SQL.
+    """
+    inputs = delivered_inputs(spark, tables_dir, [run_date])
     lake = _daily_lake(spark, inputs, "job-convert")
-    if not lake.is_done("enriched", run_date):
-        _price_into(lake, inputs, run_date)
+    _price_into(lake, inputs, run_date)
+    type_vendors(inputs.vendors).createOrReplaceTempView("daily_vendors")
     dims = prepare_dimensions(inputs)
     enriched = lake.read_stage("enriched", [run_date]).drop("run_date")
     lake.write_stage_day("final", run_date, convert_to_usd(enriched, dims.rates))
     final = lake.read_stage("final", [run_date]).drop("run_date")
-    warehouse = TableWarehouse(spark, f"{lake.root}/warehouse")
-    if warehouse.version() is None:
-        warehouse.replace(inputs.published)
-    warehouse.append(final)
+    _job_warehouse(spark, inputs).append(final)
     return final
 
 
@@ -113,21 +139,23 @@ def job_daily(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RU
 
     For a date after the first, the hold input is the snapshot the backfill
     chain left the day before, so the result matches a date-by-date run.
-    The final rows are also appended to the job's warehouse table (a copy
-    of the published table on its first run).
+    The final rows are also appended to the jobs' warehouse table (a copy
+    of the published table at first). Every stage can be queried in SQL as
+    view ``daily_<stage>``, and the row counts as ``daily_stage_counts``.
     """
-    inputs = load_inputs(spark, tables_dir)
+    inputs = delivered_inputs(spark, tables_dir, [run_date])
+    lake = _daily_lake(spark, inputs, "job-daily")
     if run_date == FIRST_RUN_DATE:
-        lake = _daily_lake(spark, inputs, "job-daily")
         seed_hold(lake, inputs, run_date)
     else:
-        lake = _backfill_lake(spark, inputs)
-        backfill(spark, inputs, lake, date_range(FIRST_RUN_DATE, run_date - dt.timedelta(days=1)))
-    warehouse = TableWarehouse(spark, f"{_daily_lake(spark, inputs, 'job-daily').root}/warehouse")
-    if warehouse.version() is None:
-        warehouse.replace(inputs.published)
-    result = run_daily(spark, inputs, lake, run_date, warehouse=warehouse)
-    return lake.read_stage("final", [result.run_date]).drop("run_date")
+        before = run_date - dt.timedelta(days=1)
+        tables = load_inputs(spark, tables_dir)
+        held = hold_after(spark, tables, _backfill_lake(spark, tables), date_range(FIRST_RUN_DATE, before))
+        lake.write_hold_snapshot(before, held)
+    result = run_daily(spark, inputs, lake, run_date, warehouse=_job_warehouse(spark, inputs))
+    result.register_views("daily_")
+    type_vendors(inputs.vendors).createOrReplaceTempView("daily_vendors")
+    return lake.read_stage("final", [run_date]).drop("run_date")
 
 
 def stage_counts(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
@@ -138,7 +166,7 @@ def stage_counts(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST
     clean = clean_of_day(lake, inputs, run_date)
     dims = prepare_dimensions(inputs)
     enriched = price_sales(clean.valid, dims.products)
-    return stage_counts_frame(clean, enriched, convert_to_usd(enriched, dims.rates))
+    return count_stages(clean, enriched, convert_to_usd(enriched, dims.rates))
 
 
 def release_report(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
@@ -190,11 +218,10 @@ def priced_rows_all_dates(spark: SparkSession, inputs: SalesInputs) -> DataFrame
 # ----- lake and warehouse round trips ---------------------------------------
 def final_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the first run date's final rows as a CSV folder with header and read them back."""
-    final = job_daily(spark, tables_dir)
     inputs = load_inputs(spark, tables_dir)
     folder = f"{_daily_lake(spark, inputs, 'exports').root}/final_csv"
-    write_csv(final.select(*FINAL_COLUMNS), folder)
-    back = text_reader(spark, FINAL_COLUMNS).csv(folder)
+    write_csv(spell_line_breaks(first_final_rows(spark, inputs).select(*FINAL_COLUMNS)), folder)
+    back = restore_line_breaks(text_reader(spark, FINAL_COLUMNS).csv(folder))
     return type_stage_text(back, FINAL_COLUMNS)
 
 
@@ -206,7 +233,7 @@ def _scratch_warehouse(spark: SparkSession, inputs: SalesInputs, name: str) -> T
 def publish_warehouse_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start from the published table, append the first date's final rows twice (as a rerun would)."""
     inputs = load_inputs(spark, tables_dir)
-    final = job_daily(spark, tables_dir)
+    final = first_final_rows(spark, inputs)
     wh = _scratch_warehouse(spark, inputs, "warehouse-append")
     wh.replace(inputs.published)
     wh.append(final)
@@ -240,21 +267,20 @@ def dedupe_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----- scans -----------------------------------------------------------------
 def scan_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All landing lines typed by position, with missing tokens as NULL."""
-    inputs = load_inputs(spark, tables_dir)
+    """All delivered landing lines typed by position, with missing tokens as NULL."""
+    inputs = delivered_inputs(spark, tables_dir)
     return type_sales(inputs.drops.select("drop_date", *SALE_COLUMNS))
 
 
 def scan_run_date(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2024, 3, 15)) -> DataFrame:
-    """Typed landing lines of one drop date only."""
-    inputs = load_inputs(spark, tables_dir)
-    day = inputs.drops.where(F.col("drop_date") == F.lit(run_date))
-    return type_sales(day.select("drop_date", *SALE_COLUMNS))
+    """Typed landing lines of one drop date; no other date's folder is opened."""
+    inputs = delivered_inputs(spark, tables_dir, [run_date])
+    return type_sales(inputs.drops.select("drop_date", *SALE_COLUMNS))
 
 
 def scan_hold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The held rows typed into the hold schema."""
-    inputs = load_inputs(spark, tables_dir)
+    """The delivered hold set, read from comma-separated text into the hold schema."""
+    inputs = delivered_inputs(spark, tables_dir, [])
     return type_hold(inputs.held)
 
 

@@ -8,7 +8,10 @@ NULL and an empty string survive a round trip as themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text a reader maps to NULL. The writer never emits it: NULL is written as
@@ -51,6 +54,42 @@ def read_options(sep: str = ",", header: bool = True) -> dict[str, str]:
     }
 
 
+def _on_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(
+        *[
+            change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def spell_line_breaks(df: DataFrame) -> DataFrame:
+    r"""Spell line breaks in text cells as ``\n`` and ``\r`` (and ``\`` as ``\\``).
+
+    Every row then stays one line, so the files can be split among tasks.
+    """
+
+    def spelled(cell: Column) -> Column:
+        for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+            cell = F.replace(cell, F.lit(plain), F.lit(written))
+        return cell
+
+    return _on_text(df, spelled)
+
+
+def restore_line_breaks(df: DataFrame) -> DataFrame:
+    """The text cells as they were before ``spell_line_breaks``."""
+
+    def breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    def restored(cell: Column) -> Column:
+        parts = F.transform(F.split(cell, r"\\\\"), breaks)
+        return F.when(F.contains(cell, F.lit("\\")), F.array_join(parts, "\\")).otherwise(cell)
+
+    return _on_text(df, restored)
+
+
 def text_reader(
     spark: SparkSession, columns: list[str], sep: str = ",", header: bool = True
 ) -> DataFrameReader:

@@ -35,7 +35,7 @@ from daybook.schemas import (
     STATUS_VALID,
 )
 from daybook.sources import fs
-from daybook.sources.delimited import text_reader, write_csv
+from daybook.sources.delimited import restore_line_breaks, spell_line_breaks, text_reader, write_csv
 from daybook.sources.landing import read_landing_dumps, write_landing_dumps
 
 STAGES = ("clean", "enriched", "final")
@@ -143,7 +143,7 @@ class Lake:
     # ----- low-level IO ------------------------------------------------------
     def _write(self, df: DataFrame, path: str, partition_by=None, dynamic=False) -> None:
         if self.fmt == "csv":
-            write_csv(df, path, partition_by=partition_by, dynamic=dynamic)
+            write_csv(spell_line_breaks(df), path, partition_by=partition_by, dynamic=dynamic)
         else:
             w = df.write.mode("overwrite")
             if dynamic:
@@ -157,7 +157,7 @@ class Lake:
             r = text_reader(self.spark, columns)
             if base:
                 r = r.option("basePath", base)
-            return r.csv(paths)
+            return restore_line_breaks(r.csv(paths))
         r = self.spark.read
         if base:
             r = r.option("basePath", base)
@@ -270,11 +270,14 @@ class Lake:
 
         Dynamic partition overwrite replaces exactly the dates present in
         ``df``; the committer publishes all of them only when the job succeeds.
+        Rows are dealt by date first, large dates to several tasks, so the
+        number of files of a date follows its size.
         """
         cols = ENRICHED_COLUMNS if stage == "enriched" else FINAL_COLUMNS
         self._begin(stage, days)
+        rows = df.select(F.col("run_date").cast("string").alias("run_date"), *cols)
         self._write(
-            df.select(F.col("run_date").cast("string").alias("run_date"), *cols),
+            rows.hint("rebalance", F.col("run_date")),
             self.stage_root(stage),
             partition_by=["run_date"],
             dynamic=True,
