@@ -73,3 +73,18 @@ def test_line_breaks_and_backslashes_survive_text_files(spark, scratch):
     df = spark.createDataFrame([(str(k), c) for k, c in enumerate(cells)], "k string, cell string")
     write_csv(spell_line_breaks(df), scratch + "/cells")
     assert rows(restore_line_breaks(text_reader(spark, ["k", "cell"]).csv(scratch + "/cells"))) == rows(df)
+
+
+def test_span_in_the_shared_lake_matches_row_model(spark):
+    d = tables_dir(SMALL)
+    inputs = load_inputs(spark, d)
+    valid, holds = chain(d)
+    assert rows(runs.hold_across_days(spark, d)) == Counter(holds[max(holds)])
+    expected = Counter((day,) + row for day, found in valid.items() for row in found)
+    assert rows(runs.valid_rows_all_dates(spark, inputs)) == expected
+    # a rerun of one date leaves the same final rows
+    final = rows(runs.final_rows(spark, inputs))
+    day = dt.date(2024, 3, 10)
+    again = rows(runs.rerun_run_date(spark, d, day))
+    assert again == Counter({row[1:]: n for row, n in final.items() if row[0] == day})
+    assert rows(runs.final_rows(spark, inputs)) == final
