@@ -6,6 +6,9 @@ entity alone, so texts are rewritten where they are read. Only entities whose
 surrogate is taken, by another entity or by a real one, are looked up: a check
 over all distinct entities of the corpus gives them another try until none
 collides.
+
+A name is all capitalised words behind a title. Each of its words is an entity,
+so that "Mr John Smith", "Mr Smith" and a later "Smith" stay the same person.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import hmac
 import re
 import secrets
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,13 +26,37 @@ from pyspark.sql import functions as F
 from daybook.llm.work import RunFolder
 from daybook.sources.tables import read_table
 
+UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+MARKS = "".join(c for c in map(chr, range(0x300, 0x2000)) if unicodedata.category(c)[0] == "M")
+WORD = rf"(?:[^\W\d_][{MARKS}]*)+"
+CAPITALISED = f"(?=[{UPPER}]){WORD}"
+JOINED = f"(?:-{WORD}|['’]{CAPITALISED})*"
+# Small words within a name; they stay as they are.
+PARTICLES = ("von", "van", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "le", "zu", "zur", "ten", "ter", "bin", "ibn", "al", "el")
+PARTICLE = f"(?:(?:{'|'.join(PARTICLES)})[ \xa0])*"
+TITLE = r"(?:(?:Mrs?|Ms|Miss|Mme|Madame|Monsieur|Herrn?|Frau|Señora?|Dr|Prof)\b\.?\s+)+"
+# Behind "Mr J. " a surname follows, or the next sentence.
+OPENERS = "(?!(?:The|This|That|He|She|It|They|We|You|His|Her|In|On|At|But|And|When|Der|Die|Das|Er|Sie|Es|Il|Elle|El|La)\\b)"
+NEXT = rf"(?:[ \xa0]|(?<=[{UPPER}])(?<!\w[{UPPER}])\.[ \xa0]?{OPENERS})"
+NAME = rf"(?!(?:and|or|und|oder|et|ou|y|o)\b){PARTICLE}{WORD}{JOINED}(?:{NEXT}{PARTICLE}{CAPITALISED}{JOINED})*"
+
+PHONES = (
+    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
+    r"(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    # Without a country: 555-123-4567, then with a leading 0 030 12345678, 02-1234-5678, 01 23 45 67 89 and 03012345678.
+    r"(?<![\w-])(?<!\d[./])(?:"
+    r"(?:1[ .-])?(?:\([2-9]\d\d\) ?\d{3}[ .-]|[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} ))\d{4}"
+    r"|(?:0\d{2,4}|\(0\d{1,4}\))(?: ?[/-] ?| )(?=(?:[ -]?\d){6})\d{2,8}(?:[ -]\d{2,5}){0,3}"
+    r"|0\d[ -]\d{3,4}[ -]\d{4}|0[1-9](?:[ .-]\d\d){4}|0[1-9]\d{8,9}"
+    r")(?![\d]|[.-]\d)",
+)
 KINDS: tuple[tuple[str, str], ...] = (
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
-    ("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"),
     ("card", r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"),
+    ("phone", "|".join(PHONES)),
     ("id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    ("name", r"(?<=\bMr )NAME|(?<=\bMr\. )NAME|(?<=\bMrs )NAME|(?<=\bMrs\. )NAME|(?<=\bMs )NAME|(?<=\bMs\. )NAME|(?<=\bHerr )NAME|(?<=\bFrau )NAME|(?<=\bMonsieur )NAME|(?<=\bMadame )NAME|(?<=\bSeñor )NAME|(?<=\bSeñora )NAME".replace("NAME", r"[^\W\d_]+(?:-[^\W\d_]+)*")),
+    ("name", NAME),
 )
 # Letters are replaced by letters of the same row, so vowels stay vowels and the script stays.
 LETTERS = ("aeiou", "bcdfghklmnprstvwz", "jqxy", "áéíóúàèìòùâêîôûäëïöü", "ñçß", "αεηιοω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгдзклмнпрстфхцчшщ")
@@ -41,6 +69,11 @@ def canonical(kind: str, found: str) -> str:
     return found.lower() if kind in ("email", "name", "ip") else re.sub(r"\D", "", found)
 
 
+def entities_of(kind: str, found: str) -> list[str]:
+    """The entities of one mention: each word of a name, otherwise the mention itself."""
+    return [canonical(kind, w) for w in re.findall(WORD, found) if w not in PARTICLES] if kind == "name" else [canonical(kind, found)]
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     """The canonical form of an entity's surrogate."""
     stream, block = b"", 0
@@ -89,7 +122,24 @@ def compiled() -> re.Pattern:
     """One pattern for all kinds; a cheap test of the place comes first, as most places in a text can't start a mention."""
     groups = {kind: f"(?P<{kind}>{pattern})" for kind, pattern in KINDS}
     email, name = groups.pop("email"), groups.pop("name")
-    return re.compile(f"(?<![A-Za-z0-9]){email}|(?=[\\d+(])(?:{'|'.join(groups.values())})|(?<= )(?:{name})")
+    return re.compile(f"(?<![A-Za-z0-9]){email}|(?=[\\d+(])(?:{'|'.join(groups.values())})|(?=[DFHMPS])\\b{TITLE}{name}")
+
+
+def find_mentions(pattern: re.Pattern, text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all mentions in order, with those of a titled name's words elsewhere in the text."""
+    found = [(*m.span(m.lastgroup), m.lastgroup) for m in pattern.finditer(text)]
+    words = {w for a, b, kind in found if kind == "name" for w in re.findall(WORD, text[a:b]) if w not in PARTICLES}
+    # A single letter is a word of its own in many languages.
+    forms = {f for w in words if len(w) > 1 or w.lower() == w.upper() for f in (w[0].upper() + w[1:], w[0].upper() + w[1:].lower(), w.upper())}
+    if not forms:
+        return found
+    again = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(forms, key=len, reverse=True))})(?![^\W_{MARKS}])")
+    out, end = [], 0
+    for a, b, kind in sorted([*found, *((*m.span(), "name") for m in again.finditer(text))], key=lambda x: (x[0], -x[1])):
+        if a >= end:
+            out.append((a, b, kind))
+            end = b
+    return out
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -99,9 +149,10 @@ def find_entities(docs: DataFrame) -> DataFrame:
         pattern = compiled()
         for batch in batches:
             found = [
-                (doc, m.lastgroup, canonical(m.lastgroup, m[0]))
+                (doc, m.lastgroup, entity)
                 for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
                 for m in pattern.finditer(text.as_py() or "")
+                for entity in entities_of(m.lastgroup, m[m.lastgroup])
             ]
             columns = list(zip(*found, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
@@ -144,7 +195,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, run: RunFolder) -> DataFr
     """Texts with surrogates in place of personal data: ``doc_id``, ``text``, ``n_replaced``.
 
     A null text stays null. Repeated rows stay repeated; columns other than
-    ``doc_id`` and ``text`` are ignored. Names are found behind a title.
+    ``doc_id`` and ``text`` are ignored. Names are found behind a title, and
+    their words then in the whole text.
     """
     mentions = run.save(find_entities(docs).distinct(), "mentions")
     assigned = assign(run.save(mentions.select("kind", "entity").distinct(), "entities"), key, run)
@@ -157,12 +209,21 @@ def replace_personal_data(docs: DataFrame, key: bytes, run: RunFolder) -> DataFr
         for t, changes in zip(text, later, strict=True):
             known = {(c["kind"], c["entity"]): c["surrogate"] for c in changes.as_py() or ()}
 
-            def other(m: re.Match, known: dict = known) -> str:
-                entity = canonical(m.lastgroup, m[0])
-                return pour(m.lastgroup, m[0], known.get((m.lastgroup, entity)) or surrogate(key, m.lastgroup, entity))
-
-            new, n = pattern.subn(other, t.as_py() or "")
-            out.append({"text": new if t.is_valid else None, "n": n})
+            def other(kind: str, found: str, known: dict = known) -> str:
+                entity = canonical(kind, found)
+                return pour(kind, found, known.get((kind, entity)) or surrogate(key, kind, entity))
+
+            old, new, end = t.as_py() or "", [], 0
+            mentions = find_mentions(pattern, old)
+            for a, b, kind in mentions:
+                found = old[a:b]
+                if kind == "name":
+                    found = re.sub(WORD, lambda m: m[0] if m[0] in PARTICLES else other("name", m[0]), found)
+                else:
+                    found = other(kind, found)
+                new += old[end:a], found
+                end = b
+            out.append({"text": "".join([*new, old[end:]]) if t.is_valid else None, "n": len(mentions)})
         return pa.array(out, pa.struct([("text", pa.string()), ("n", pa.int64())]))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(later, "doc_id", "left")

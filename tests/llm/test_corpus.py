@@ -242,6 +242,22 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len({r.surrogate for r in got}) == 5 and not {r.surrogate for r in got} & {e for _, e in rows}
 
 
+def test_full_names_and_national_numbers_are_replaced(spark):
+    # Made-up people and numbers.
+    numbers = ["555-123-4567", "030 12345678", "(030) 12345678", "020 7946 0958", "01 23 45 67 89", "555.123.4567", "0171/1234567"]
+    other = "On 01-02-2020 and 2020-01-02 at 10:30, 100 200 300 of 12.50 in The Hague"
+    texts = ["Mr John Smith came. Smith left; JOHN stayed. Mail smith@example.com.", "Ask Mr Smith's aunt, Frau Dr. Anna von Berg-Holm, or Mr J. O'Neill. The end", *numbers, other]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, b"key", RunFolder(spark, "t")).orderBy("doc_id").collect()]
+    first, last = re.match(r"Mr (\w+) (\w+) came\. ", got[0]).groups()
+    assert got[0].startswith(f"Mr {first} {last} came. {last} left; {first.upper()} stayed. Mail ") and (first, last) != ("John", "Smith")
+    assert re.fullmatch(rf"Ask Mr {last}'s aunt, Frau Dr\. \w+ von \w+-\w+, or Mr \w\. \w'\w+\. The end", got[1])
+    assert not re.search("Smith|John|Anna|Berg|Holm|Neill", " ".join(got), re.I)
+    for old, new in zip(numbers, got[2:], strict=False):
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+    assert got[-1] == other
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     import corpus_pipeline
 
