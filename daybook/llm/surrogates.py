@@ -5,7 +5,7 @@ entities get different ones. A surrogate comes from a secret key and the
 entity alone, so texts are rewritten where they are read. Only entities whose
 surrogate is taken, by another entity or by a real one, are looked up: a check
 over all distinct entities of the corpus gives them another try until none
-collides.
+collides. After some tries surrogates get longer, so there is always a free one.
 
 A name is all capitalised words behind a title. Each of its words is an entity,
 so that "Mr John Smith", "Mr Smith" and a later "Smith" stay the same person.
@@ -13,7 +13,10 @@ so that "Mr John Smith", "Mr Smith" and a later "Smith" stay the same person.
 
 from __future__ import annotations
 
+import functools
 import hmac
+import ipaddress
+import itertools
 import re
 import secrets
 import unicodedata
@@ -61,7 +64,10 @@ KINDS: tuple[tuple[str, str], ...] = (
 # Letters are replaced by letters of the same row, so vowels stay vowels and the script stays.
 LETTERS = ("aeiou", "bcdfghklmnprstvwz", "jqxy", "áéíóúàèìòùâêîôûäëïöü", "ñçß", "αεηιοω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгдзклмнпрстфхцчшщ")
 ROW_OF = {c: row for row in LETTERS for c in row}
-TRIES = 50
+# Large alphabets; letters of others are replaced within their 64 code points, which hold one script.
+RANGES = ((0x4E00, 0x9FA6), (0xAC00, 0xD7A4))
+# Tries for a surrogate as long as the entity; each later one is a letter or digit longer.
+SAME_LENGTH = 8
 
 
 def canonical(kind: str, found: str) -> str:
@@ -74,28 +80,47 @@ def entities_of(kind: str, found: str) -> list[str]:
     return [canonical(kind, w) for w in re.findall(WORD, found) if w not in PARTICLES] if kind == "name" else [canonical(kind, found)]
 
 
+@functools.cache
+def letters_between(low: int, high: int, category: str) -> str:
+    return "".join(c for c in map(chr, range(low, high)) if unicodedata.category(c) == category and c.lower() == c and len(c.upper()) == 1)
+
+
+def alike(c: str) -> str:
+    """The letters that may replace a letter, more than one; other characters stay."""
+    if c in ROW_OF or not c.isalpha():
+        return ROW_OF.get(c, c)
+    at = ord(c)
+    low, high = next((r for r in RANGES if r[0] <= at < r[1]), (at & ~63, (at & ~63) + 64))
+    row = letters_between(low, high, unicodedata.category(c))
+    return row if len(row) > 1 else LETTERS[1]
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     """The canonical form of an entity's surrogate."""
+    longer = max(0, attempt + 1 - SAME_LENGTH)
+    model = entity[0] * longer + entity
     stream, block = b"", 0
-    while len(stream) < 2 * len(entity) + 16:
+    while len(stream) < 2 * len(model) + 16:
         stream += hmac.digest(key, f"{kind}\0{entity}\0{attempt}\0{block}".encode(), "sha256")
         block += 1
     if kind == "ip":
+        if longer:
+            return str(ipaddress.IPv6Address(b"\xfd" + stream[:15]))
         first = entity.split(".")[0]
         own = [first if first in ("10", "127", "192") else str(1 + stream[0] % 223)]
         return ".".join(own + [str(1 + b % 254) for b in stream[1:4]])
     # The end of a host name and of a first name stays: it tells the kind of host, or the gender.
-    fixed = {"email": len(entity) - entity.rfind("."), "name": 1 if len(entity) > 3 else 0}.get(kind, 0)
+    fixed = {"email": len(model) - model.rfind("."), "name": 1 if len(model) > 3 else 0}.get(kind, 0)
     first = 1 if kind in ("card", "phone") else 0  # issuer or country
     out = []
-    for i, c in enumerate(entity):
+    for i, c in enumerate(model):
         draw = int.from_bytes(stream[2 * i : 2 * i + 2], "big")
-        if i < first or i >= len(entity) - fixed:
+        if i < first or i >= len(model) - fixed:
             out.append(c)
         elif c.isdigit():
             out.append(str(draw % 10))
         else:
-            row = ROW_OF.get(c, c)
+            row = alike(c)
             out.append(row[draw % len(row)])
     if kind == "card" and luhn(entity) == 0:
         out[-1] = "0"
@@ -113,9 +138,11 @@ def pour(kind: str, form: str, entity: str) -> str:
     if kind == "ip":
         return entity
     if kind in ("email", "name"):
+        # What a longer surrogate has more stands behind its first letter.
+        form = form[0] + (form[1:2] or " ") * (len(entity) - len(form)) + form[1:]
         return "".join(n.upper() if o.isupper() and len(n.upper()) == 1 else n for o, n in zip(form, entity, strict=True)) if len(form) == len(entity) else entity
     digits = iter(entity)
-    return re.sub(r"\d", lambda _: next(digits), form)
+    return re.sub(r"\d", lambda _: next(digits), form) + "".join(digits)
 
 
 def compiled() -> re.Pattern:
@@ -177,7 +204,7 @@ def assign(entities: DataFrame, key: bytes, run: RunFolder) -> DataFrame:
     )
     real = entities.select("kind", F.col("entity").alias("surrogate"))
     settled, open_ones = None, entities
-    for attempt in range(TRIES):
+    for attempt in itertools.count():
         drawn = run.save(open_ones.withColumn("attempt", F.lit(attempt)).withColumn("surrogate", draw("kind", "entity", "attempt")), f"drawn-{attempt}")
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
         free = first.join(real, ["kind", "surrogate"], "left_anti")
@@ -188,7 +215,6 @@ def assign(entities: DataFrame, key: bytes, run: RunFolder) -> DataFrame:
         open_ones = drawn.join(won, ["kind", "entity"], "left_anti").select("kind", "entity")
         if open_ones.isEmpty():
             return settled
-    raise ValueError(f"some entities have no free surrogate after {TRIES} tries; their form allows too few values")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, run: RunFolder) -> DataFrame:

@@ -258,6 +258,16 @@ def test_full_names_and_national_numbers_are_replaced(spark):
     assert got[-1] == other
 
 
+def test_every_entity_gets_a_surrogate(spark):
+    rows = [("name", n) for n in ("j", "q", "x", "y", "李", "ł", "محمد")] + [("phone", f"1{n}") for n in range(10)] + [("ip", "10.1.2.3")]
+    entities = spark.createDataFrame(rows, "kind string, entity string")
+    got = {(r.kind, r.entity): r.surrogate for r in surrogates.assign(entities, b"key", RunFolder(spark, "t")).collect()}
+    assert set(got) == set(rows) and len({(k, s) for (k, _), s in got.items()}) == len(rows)
+    assert not {(k, s) for (k, _), s in got.items()} & set(rows)
+    assert "\u4e00" <= got["name", "李"] <= "\u9fff"
+    assert surrogates.pour("name", "J", "qxy") == "Qxy" and surrogates.pour("phone", "+1 0", "1234") == "+1 234"
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     import corpus_pipeline
 
