@@ -89,7 +89,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Dom
     """Fit the classifier on documents that ``labelled`` (``doc_id``, ``domain``) puts in one of ``domains``.
 
     Of more than SAMPLE labels, those with the smallest hashes are used.
-    Without any label every domain is equally probable.
+    Labels of fewer than two domains tell nothing apart: the model then looks
+    at no words, and every domain is equally probable.
     """
     known = labelled.where(F.col("doc_id").isNotNull() & F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
@@ -104,7 +105,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Dom
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "domain").limit(2 * SAMPLE)
     table = rows.mapInArrow(features, "domain string, words binary").toArrow()
-    if not len(table):
+    if len(table.column("domain").unique()) < 2:
         return DomainModel(domains, np.zeros(0, np.int32), np.zeros((1, len(domains)), np.float32))
     lists = table.column("words").to_pylist()
     words = np.frombuffer(b"".join(lists), np.int32)
@@ -177,12 +178,14 @@ def mix(docs: DataFrame, labelled: DataFrame, run: RunFolder, targets: dict[str,
     ``copies`` is the rate rounded up or down by a hash of the text and its
     id, so that totals are met on average and a rerun decides alike. A null
     or empty text has no tokens and is judged by the classifier's prior.
+    If the labels of ``docs`` don't tell domains apart, no rate can bring the
+    totals closer to the targets, and every document enters once.
     Repeated rows stay repeated. Other columns of ``docs`` are ignored.
     """
     model = fit_domains(docs, labelled, list(targets))
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("hash"), memberships(model)("text").alias("member"))
     members = run.save(rows.select("doc_id", "hash", "member.*"), "members")
-    steps = fit_rates(members, list(targets.values()), list(targets).index(anchor))
+    steps = fit_rates(members, list(targets.values()), list(targets).index(anchor)) if len(model.words) else []
     rated = members.withColumn("rate", rate_of("shares", steps))
     near = F.abs(F.col("rate") - F.round("rate")) <= WHOLE_WITHIN
     chance = F.pmod("hash", F.lit(1_000_003)) / 1_000_003

@@ -198,6 +198,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(odd, docs.select("doc_id", "domain").where("false"), RunFolder(spark, "t")).count() == 2
 
 
+def test_mix_without_usable_labels_keeps_every_document(spark):
+    docs = spark.createDataFrame([(i, f"sun sea {'sky' if i % 2 else 'hill'} {i}") for i in range(60)], "doc_id long, text string")
+    for labelled in ("false", "doc_id < 0", "doc_id < 30"):
+        labels = docs.where(labelled).selectExpr("doc_id", "'toxic' AS domain")
+        assert {(r.rate, r.copies) for r in mixing.mix(docs, labels, RunFolder(spark, "t")).collect()} == {(1.0, 1)}
+
+
 def test_url_lists_hold_from_entry_to_removal(spark):
     day = dt.date(2024, 1, 1)
     entries = [("l", "bad.com", "add", day + dt.timedelta(10)), ("l", "bad.com", "add", day + dt.timedelta(12)), ("l", "bad.com", "remove", day + dt.timedelta(20)), ("l", "ok.org/x", "add", day), (None, "q.com", "add", day), ("l", None, "add", day)]
