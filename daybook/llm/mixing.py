@@ -33,7 +33,9 @@ FEATURES = 1024
 SAMPLE = 5000
 STEPS = 30
 CLOSE = 1e-4  # the steps end when no domain is off by more than this share of all tokens
-# A rate this near to a whole number is taken as that number, so that small doubts of the classifier drop nobody.
+# Documents that belong to the anchor domain with this probability have a rate this near to a whole number taken as
+# that number, so that small doubts of the classifier drop none of them.
+CLEAR = 0.9
 WHOLE_WITHIN = 0.2
 
 # Shares of the mix by domain; clean documents keep their number, and toxic ones are thinned to their share.
@@ -176,7 +178,8 @@ def mix(docs: DataFrame, labelled: DataFrame, run: RunFolder, targets: dict[str,
     """How often each document enters the mix: ``doc_id``, ``tokens``, ``shares``, ``rate``, ``copies``.
 
     ``copies`` is the rate rounded up or down by a hash of the text and its
-    id, so that totals are met on average and a rerun decides alike. A null
+    id, so that totals are met on average and a rerun decides alike. Only clear
+    members of the anchor domain are rounded to the nearest number. A null
     or empty text has no tokens and is judged by the classifier's prior.
     If the labels of ``docs`` don't tell domains apart, no rate can bring the
     totals closer to the targets, and every document enters once.
@@ -187,10 +190,9 @@ def mix(docs: DataFrame, labelled: DataFrame, run: RunFolder, targets: dict[str,
     members = run.save(rows.select("doc_id", "hash", "member.*"), "members")
     steps = fit_rates(members, list(targets.values()), list(targets).index(anchor)) if len(model.words) else []
     rated = members.withColumn("rate", rate_of("shares", steps))
-    near = F.abs(F.col("rate") - F.round("rate")) <= WHOLE_WITHIN
+    whole = (F.get("shares", list(targets).index(anchor)) >= CLEAR) & (F.abs(F.col("rate") - F.round("rate")) <= WHOLE_WITHIN)
     chance = F.pmod("hash", F.lit(1_000_003)) / 1_000_003
-    # Only rates of half a document and more are taken as whole, or small domains would vanish.
-    copies = F.when(near & (F.col("rate") >= 0.5), F.round("rate")).otherwise(F.floor(F.col("rate") + chance))
+    copies = F.when(whole & (F.col("rate") >= 0.5), F.round("rate")).otherwise(F.floor(F.col("rate") + chance))
     return rated.select("doc_id", "hash", "tokens", "shares", "rate", copies.cast("int").alias("copies"))
 
 

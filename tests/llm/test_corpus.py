@@ -198,6 +198,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(odd, docs.select("doc_id", "domain").where("false"), RunFolder(spark, "t")).count() == 2
 
 
+def test_copies_meet_targets_close_to_the_corpus(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(["sun", "sea", "sky", "hill"], k=30)) + (" foul vile" if i % 100 < 11 else ""), "toxic" if i % 100 < 11 else "clean") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    got = mixing.mix(docs.drop("domain"), docs.select("doc_id", "domain"), RunFolder(spark, "t"), {"clean": 0.9, "toxic": 0.1}).collect()
+    total = sum(r.tokens * r.copies for r in got)
+    assert abs(sum(r.tokens * r.copies * r.shares[1] for r in got) / total - 0.1) < 0.007
+    assert abs(sum(r.tokens * r.copies for r in got if r.doc_id % 100 < 11) / total - 0.1) < 0.01
+
+
 def test_mix_without_usable_labels_keeps_every_document(spark):
     docs = spark.createDataFrame([(i, f"sun sea {'sky' if i % 2 else 'hill'} {i}") for i in range(60)], "doc_id long, text string")
     for labelled in ("false", "doc_id < 0", "doc_id < 30"):
