@@ -44,9 +44,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     run = RunFolder(spark, "drop-near-copies")
-    found = near_dedup.near_duplicates(docs, run).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    dropped = run.save(found.where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = run.save(near_dedup.near_duplicates(docs, run).where("not kept").select("hash").distinct(), "dropped")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), near_dedup.row_hash().alias("hash"))
+    return rows.join(dropped, "hash", "left_anti").select("row.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,15 +60,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             two.append(mix(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).astype(np.int64))
             words.append(minhash_words(s) if len(s) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(words, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "words"],
+            [batch.column("doc_id"), batch.column("hash"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(words, pa.list_(pa.int64()))],
+            names=["doc_id", "hash", "n_shingles", "set_a", "set_b", "words"],
         )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s.view(np.int64) for s in shingle_sets(*text_bytes(batch.column("text")))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["rep", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("rep"), pa.array(sets, pa.list_(pa.int64()))], names=["rep", "shingles"])
 
 
 def estimate(one: str, two: str) -> Column:
@@ -140,27 +140,33 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield out(unit, sides)
 
 
+def row_hash() -> Column:
+    """What tells rows apart that share an id but not the text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame, run: RunFolder) -> DataFrame:
     """Components of documents that are linked by a Jaccard similarity of 0.75 or more of their shingle sets.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A text
     without words, or a null one, is linked with nothing. Repeated rows stay
     repeated. A row without ``doc_id`` gets the component of an equal text, if
-    any, and is kept only if there is none.
+    any, and is kept only if there is none. Different texts may share a
+    ``doc_id``: each is compared on its own.
 
-    Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` of the component) and ``kept`` (whether it is that document).
+    Returns per row ``doc_id``, ``hash`` (see ``row_hash``), ``n_shingles``,
+    ``component_id`` (the smallest ``doc_id`` of the component) and ``kept``
+    (whether it is that document, and of several texts with its id the one).
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", row_hash().alias("hash"))
     sketches = run.save(
-        texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, words array<long>"), "sketches"
+        texts.mapInArrow(_sketch, "doc_id long, hash long, n_shingles long, set_a long, set_b long, words array<long>"), "sketches"
     )
     same_set = ["n_shingles", "set_a", "set_b"]
     named = sketches.where("n_shingles > 0 and doc_id is not null")
-    reps = run.save(
-        named.groupBy(*same_set).agg(F.min(F.struct("doc_id", "words")).alias("first")).select(*same_set, F.col("first.doc_id").alias("rep"), "first.words"),
-        "representatives",
-    )
+    firsts = named.groupBy(*same_set).agg(F.min(F.struct("doc_id", "hash", "words")).alias("first")).select(*same_set, "first.*")
+    # Numbered in the order of ids, so that the smallest number of a component has its smallest id.
+    reps = run.save(firsts.sort("doc_id", "hash").withColumn("rep", F.monotonically_increasing_id()), "representatives")
 
     bands = reps.select("rep", "n_shingles", F.posexplode("words").alias("band", "word"))
     buckets = bands.groupBy("band", "word").agg(F.count("*").alias("members")).where("members > 1")
@@ -171,8 +177,8 @@ def near_duplicates(docs: DataFrame, run: RunFolder) -> DataFrame:
     stars = stars.where("rep <> centre").select("rep", "centre").distinct()
 
     # Written first, so that Spark knows the size of this side of the join.
-    wanted = run.save(shared.select(F.col("rep").alias("doc_id")), "wanted")
-    sets = run.save(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets, "rep long, shingles array<long>"), "sets")
+    wanted = run.save(reps.select("rep", "hash").join(shared.select("rep"), "rep"), "wanted")
+    sets = run.save(texts.join(wanted, "hash").dropDuplicates(["hash"]).select("rep", "text").mapInArrow(_sets, "rep long, shingles array<long>"), "sets")
     words = reps.select("rep", "words")
     near = stars.join(words, "rep").join(words.select(F.col("rep").alias("centre"), F.col("words").alias("centre_words")), "centre")
     near = run.save(near.where(estimate("words", "centre_words") >= LEAST_ESTIMATE).select("rep", "centre"), "near")
@@ -193,16 +199,19 @@ def near_duplicates(docs: DataFrame, run: RunFolder) -> DataFrame:
     joined = first.join(second.select(F.col("node").alias("label"), F.col("label").alias("least")), "label", "left").select("node", F.coalesce("least", "label").alias("label"))
     alone = second.join(first, "node", "left_anti")
     labels = joined.union(alone)
-    classes = reps.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(*same_set, F.coalesce("label", "rep").alias("component"))
-    component = F.coalesce("component", "doc_id")
+    heads = reps.select(F.col("rep").alias("label"), F.struct("doc_id", "hash").alias("head"))
+    heads = run.save(heads.join(labels.select("label").distinct(), "label"), "heads")
+    headed = labels.join(heads, "label").select(F.col("node").alias("rep"), "head")
+    classes = reps.join(headed, "rep", "left").select(*same_set, F.coalesce("head", F.struct("doc_id", "hash")).alias("head"))
     return sketches.join(classes, same_set, "left").select(
         "doc_id",
+        "hash",
         "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.coalesce("head.doc_id", "doc_id").alias("component_id"),
+        (F.coalesce("head.hash", "hash") == F.col("hash")).alias("kept"),
     )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates among all documents."""
-    return near_duplicates(read_table(spark, folder, "documents"), RunFolder(spark, "near-dedup"))
+    return near_duplicates(read_table(spark, folder, "documents"), RunFolder(spark, "near-dedup")).drop("hash")

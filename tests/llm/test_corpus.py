@@ -106,6 +106,18 @@ def test_near_duplicates_equal_all_pairs(spark, texts, monkeypatch):
     assert near_dedup.near_duplicates(empty(docs), RunFolder(spark, "t")).count() == 0
 
 
+def test_texts_that_share_an_id_are_compared_on_their_own(spark):
+    import corpus_pipeline
+
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(5, one), (5, two), (3, two + " end"), (7, one + " end"), (8, one), (9, two + " x"), (9, two + " y"), (4, "c " + one[::-1]), (4, "d " + one[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, RunFolder(spark, "t")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (4, 4), (4, 4), (5, 3), (5, 5), (7, 5), (8, 5), (9, 3), (9, 3)]
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 3 and {rows[0], rows[2]} < set(kept) and {i for i, _ in kept} == {3, 4, 5}
+
+
 def test_links_across_components_are_found_in_blocks():
     import numpy as np
 
