@@ -36,8 +36,8 @@ from daybook.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
-# Runs of text whose ids a Python worker remembers; beyond it, only those it still meets are kept.
-REMEMBERED_RUNS = 250_000
+# Letters of the runs of text whose ids a Python worker remembers; beyond it, only those it still meets are kept.
+REMEMBERED_LETTERS = 1_500_000
 REMEMBERED_PAIRS = 250_000
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -102,6 +102,7 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.older: dict[str, bytes] = {}
+        self.letters = 0
         self.ids, self.merges = vocabulary.ids, vocabulary.merges
         self.special_ids = vocabulary.special
         self.rank = {a + b: r for (a, b), r in self.merges.items()}
@@ -178,9 +179,11 @@ class Encoder(dict):
                 token = next(longest(symbols, pos))[1]
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= REMEMBERED_RUNS:
+        if self.letters > REMEMBERED_LETTERS:
             self.older = dict(self)
             self.clear()
+            self.letters = 0
+        self.letters += len(run)
         if len(self.compatible) >= REMEMBERED_PAIRS:
             self.compatible.clear()
         ids = self.older.get(run)
@@ -190,6 +193,12 @@ class Encoder(dict):
         self[run] = ids
         return ids
 
+    def forget(self) -> None:
+        """Release what was remembered."""
+        for kept in (self, self.older, self.compatible):
+            kept.clear()
+        self.letters = 0
+
     def encode(self, text: str) -> bytes:
         """int32 ids of a text; special tokens in it are taken as such, white space goes."""
         out = []
@@ -233,6 +242,38 @@ def table_of(shared: Broadcast[dict]) -> OffsetTable:
     return kept["table"]
 
 
+DECODED = "doc_id long, ids array<int>, decoded string"
+
+
+def encoded_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast[dict]) -> Iterator[pa.RecordBatch]:
+    encoder = encoder_of(vocabulary)
+    for batch in batches:
+        _, at = text_bytes(batch.column("text"))
+        for lo, hi in blocks_of(at, 1 << 22):
+            texts = batch.column("text").slice(lo, hi - lo).to_pylist()
+            parts = [encoder.encode(t) if t else b"" for t in texts]
+            offsets = np.array([0, *accumulate(len(p) // 4 for p in parts)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), ids], names=["doc_id", "ids"])
+    encoder.forget()  # the worker may live on beside other stages
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast[dict]) -> Iterator[pa.RecordBatch]:
+    table = table_of(vocabulary)
+    for batch in batches:
+        ids = batch.column("ids").value_lengths().fill_null(0).to_numpy()
+        for lo, hi in blocks_of(np.concatenate([[0], np.cumsum(ids)]), 1 << 18):
+            part = batch.slice(lo, hi - lo)
+            data, ends = table.copy(part.column("ids").flatten().to_numpy().astype(np.int64))
+            last = np.cumsum(ids[lo:hi])
+            # Each text ends before the space behind its last token.
+            stops = np.where(last > 0, ends[np.maximum(last - 1, 0)] if len(ends) else 0, 0)
+            written, starts = data.tobytes(), [0, *stops[:-1].tolist()]
+            decoded = [written[a : max(a, b - 1)] for a, b in zip(starts, stops.tolist(), strict=True)]
+            texts = pa.array(decoded, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, vocabulary: Broadcast[dict]) -> DataFrame:
     """Token ids of every whole text: ``doc_id``, ``ids``.
 
@@ -240,46 +281,25 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast[dict]) -> DataFrame:
     and repeated rows stay repeated. Columns other than ``doc_id`` and
     ``text`` are ignored.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(vocabulary)
-        for batch in batches:
-            _, at = text_bytes(batch.column("text"))
-            for lo, hi in blocks_of(at, 1 << 23):
-                texts = batch.column("text").slice(lo, hi - lo).to_pylist()
-                parts = [encoder.encode(t) if t else b"" for t in texts]
-                offsets = np.array([0, *accumulate(len(p) // 4 for p in parts)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), ids], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(lambda batches: encoded_batches(batches, vocabulary), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Broadcast[dict]) -> DataFrame:
     """Text of each list of ids, tokens parted by one space: ``doc_id``, ``ids``, ``decoded``; no ids give an empty text."""
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: decoded_batches(batches, vocabulary), DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = table_of(vocabulary)
-        for batch in batches:
-            ids = batch.column("ids").value_lengths().fill_null(0).to_numpy()
-            for lo, hi in blocks_of(np.concatenate([[0], np.cumsum(ids)]), 1 << 20):
-                part = batch.slice(lo, hi - lo)
-                data, ends = table.copy(part.column("ids").flatten().to_numpy().astype(np.int64))
-                last = np.cumsum(ids[lo:hi])
-                # Each text ends before the space behind its last token.
-                stops = np.where(last > 0, ends[np.maximum(last - 1, 0)] if len(ends) else 0, 0)
-                written, starts = data.tobytes(), [0, *stops[:-1].tolist()]
-                decoded = [written[a : max(a, b - 1)] for a, b in zip(starts, stops.tolist(), strict=True)]
-                texts = pa.array(decoded, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
+def encode_and_decode(docs: DataFrame, vocabulary: Broadcast[dict]) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task instead of two."""
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(lambda batches: decoded_batches(encoded_batches(batches, vocabulary), vocabulary), DECODED)
 
 
 def token_digests(docs: DataFrame, file_text: str, with_ids: bool = False) -> DataFrame:
     """Number of tokens of each text, and digests of its ids and of the text decoded from them; the ids too if asked for."""
     vocabulary = share_vocabulary(docs.sparkSession, file_text)
-    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, vocabulary)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
