@@ -13,7 +13,8 @@ of a bucket are formed:
    candidates near or above the threshold are confirmed on their sets.
 3. Buckets whose members still lie in several components are compared in
    blocks of bounded size, each pair once and only across components, so that
-   no link between different texts is lost.
+   no link between different texts is lost. Signatures are compared first;
+   shingle sets are sent only for members with a likely partner.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.components import components
 from daybook.llm.shingles import mix, shingle_sets
-from daybook.llm.work import RunFolder, text_bytes
+from daybook.llm.work import RunFolder, text_bytes, units_of
 from daybook.sources.tables import read_table
 
 BANDS, ROWS, BITS = 32, 4, 16
@@ -84,6 +85,17 @@ def estimate(one: str, two: str) -> Column:
     return (share - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
+def _likely(band: int, own: tuple[int, np.ndarray, int], labels: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which members of other components may be linked with a member (label, signature, size), judged by signatures."""
+    label, signature, size = own
+    may = labels != label
+    # A pair is compared in the first band that it shares.
+    may &= ~(words[:, :band] == signature[:band]).any(axis=1)
+    may &= 100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)
+    at = np.flatnonzero(may)
+    return at[(words[at].view(np.uint16) == signature.view(np.uint16)).mean(axis=1) >= LEAST_ESTIMATE]
+
+
 def _compare(band: int, left: list[tuple], right: list[tuple]) -> Iterator[tuple[int, int]]:
     """Confirmed links between the components of two blocks (or within one block, given twice)."""
     if not left or not right:  # all members of a bucket fell into other blocks
@@ -96,17 +108,11 @@ def _compare(band: int, left: list[tuple], right: list[tuple]) -> Iterator[tuple
         return x
 
     words = np.array([r[1] for r in right])
-    lanes, sizes = words.view(np.uint16), np.array([len(r[2]) for r in right])
-    labels = np.array([r[0] for r in right])
+    sizes, labels = np.array([len(r[2]) for r in right]), np.array([r[0] for r in right])
     for k, (label, own, shingles) in enumerate(left):
-        may = labels != label
+        at = _likely(band, (label, own, len(shingles)), labels, words, sizes)
         if left is right:
-            may[: k + 1] = False
-        # A pair is compared in the first band that it shares.
-        may &= ~(words[:, :band] == own[:band]).any(axis=1)
-        may &= (100 * np.minimum(sizes, len(shingles)) >= PERCENT * np.maximum(sizes, len(shingles)))
-        at = np.flatnonzero(may)
-        at = at[(lanes[at] == own.view(np.uint16)).mean(axis=1) >= LEAST_ESTIMATE]
+            at = at[at > k]
         if not len(at):
             continue
         # Sets are sorted, so one search finds the common shingles of all candidates.
@@ -120,6 +126,25 @@ def _compare(band: int, left: list[tuple], right: list[tuple]) -> Iterator[tuple
                 yield max(a, b), min(a, b)
 
 
+UNIT = ["band", "word", "i", "j"]
+PLACE = "band int, word long, i int, j int, block int, label long, rep long"
+
+
+def _likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each unit that may have a link there, by their signatures; only they need their shingle sets."""
+    for (band, _, i, j), rows in units_of(batches, UNIT):
+        words = rows.column("words").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        labels, sizes, block = (rows.column(c).to_numpy() for c in ("label", "n_shingles", "block"))
+        one = np.flatnonzero(block == i)
+        two = one if i == j else np.flatnonzero(block != i)
+        found = np.zeros(len(labels), bool)
+        for k in one:
+            at = two[_likely(band, (labels[k], words[k], sizes[k]), labels[two], words[two], sizes[two])]
+            found[at] = True
+            found[k] |= len(at) > 0
+        yield from rows.filter(pa.array(found)).select([c.split()[0] for c in PLACE.split(", ")]).to_batches()
+
+
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by unit (a pair of blocks of one bucket); a unit's rows may span batches."""
 
@@ -191,9 +216,10 @@ def near_duplicates(docs: DataFrame, run: RunFolder) -> DataFrame:
     split = split.where("low <> high").select("band", "word", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = labelled.join(split, ["band", "word"]).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
     units = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    units = units.select("band", "word", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "label", "rep")
-    unit = ["band", "word", "i", "j"]
-    loaded = units.join(words, "rep").join(sets, "rep").drop("rep").repartition(*unit).sortWithinPartitions(*unit)
+    units = units.select("band", "word", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "label", "rep", "n_shingles")
+    signed = units.join(words, "rep").repartition(*UNIT).sortWithinPartitions(*UNIT)
+    likely = run.save(signed.mapInArrow(_likely_members, PLACE), "likely")
+    loaded = likely.join(words, "rep").join(sets, "rep").drop("rep").repartition(*UNIT).sortWithinPartitions(*UNIT)
     second = components(loaded.mapInArrow(_compare_blocks, "a long, b long"), run, "blocks")
 
     joined = first.join(second.select(F.col("node").alias("label"), F.col("label").alias("least")), "label", "left").select("node", F.coalesce("least", "label").alias("label"))

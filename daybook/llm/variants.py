@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.work import RunFolder
+from daybook.llm.work import RunFolder, units_of
 from daybook.sources.tables import read_table
 
 LEAST_LETTERS = 5
@@ -100,27 +100,6 @@ def single_edits(one: list[str], two: list[str], shorter: int, half: int, from_s
     return np.nonzero(near)
 
 
-def units_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    """Runs of rows with equal keys, from rows that come sorted by them; a run may span batches."""
-    rest: list[pa.Table] = []
-    now = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        marks = list(zip(*(batch.column(k).to_pylist() for k in keys), strict=True))
-        lo = 0
-        for hi in range(1, len(marks) + 1):
-            if hi < len(marks) and marks[hi] == marks[lo]:
-                continue
-            if marks[lo] != now and rest:
-                yield now, pa.concat_tables(rest)
-                rest = []
-            now = marks[lo]
-            rest.append(rows.slice(lo, hi - lo))
-            lo = hi
-    if rest:
-        yield now, pa.concat_tables(rest)
-
-
 UNIT = ["shorter", "from_start", "half", "i", "j"]
 
 
