@@ -8,6 +8,7 @@ joins the findings back to every path and version that holds the blob.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -21,7 +22,6 @@ from daybook.sources.tables import read_table
 
 # Kinds in the order in which findings at the same position are listed.
 # `value` is the group that must have `least` characters.
-RULES_VERSION = "2024-03"
 RULES: tuple[tuple[str, str, int, int], ...] = (
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -29,8 +29,11 @@ RULES: tuple[tuple[str, str, int, int], ...] = (
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
     ("signed_token", r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*", 0, 1),
-    ("url_login", r"\b[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@", 0, 1),
+    # A scheme is tried once, from the start of its run of characters, so long dotted runs take no longer than others.
+    ("url_login", r"(?<![a-z0-9+.-])[0-9+.-]*+[a-z][a-z0-9+.-]*+://[^\s/:@]+:[^\s/:@]+@", 0, 1),
 )
+# An edited rule makes a new version, under which every blob is scanned again.
+RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
 KINDS = tuple(r[0] for r in RULES)
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -98,15 +101,8 @@ def span_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in all documents: counts per base kind, a digest of the base spans, and all spans.
-
-    Each document is a version of its own path in a new ledger, so every
-    distinct text is scanned once.
-    """
-    run = RunFolder(spark, "secrets")
-    versions = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = BlobLedger(spark, f"{run.uri}/ledger").scan(versions)
+def digest_spans(found: DataFrame) -> DataFrame:
+    """Findings of documents as counts per base kind, a digest of the base spans, and all spans as text."""
     base = found.withColumn("base", F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS)))
 
     def count_of(kind: str) -> Column:
@@ -119,3 +115,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         span_text("spans").alias("spans"),
         "blob_id",
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents.
+
+    Each document is a version of its own path in a new ledger, so every
+    distinct text is scanned once.
+    """
+    run = RunFolder(spark, "secrets")
+    versions = read_table(spark, folder, "documents").select("doc_id", "text")
+    return digest_spans(BlobLedger(spark, f"{run.uri}/ledger").scan(versions))

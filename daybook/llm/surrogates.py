@@ -13,7 +13,6 @@ so that "Mr John Smith", "Mr Smith" and a later "Smith" stay the same person.
 
 from __future__ import annotations
 
-import functools
 import hmac
 import ipaddress
 import itertools
@@ -23,7 +22,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.work import RunFolder
@@ -37,11 +36,12 @@ JOINED = f"(?:-{WORD}|['’]{CAPITALISED})*"
 # Small words within a name; they stay as they are.
 PARTICLES = ("von", "van", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "le", "zu", "zur", "ten", "ter", "bin", "ibn", "al", "el")
 PARTICLE = f"(?:(?:{'|'.join(PARTICLES)})[ \xa0])*"
-TITLE = r"(?:(?:Mrs?|Ms|Miss|Mme|Madame|Monsieur|Herrn?|Frau|Señora?|Dr|Prof)\b\.?\s+)+"
+TITLES = "(?:Mrs?|Ms|Miss|Mme|Madame|Monsieur|Herrn?|Frau|Señora?|Dr|Prof)\\b"
+TITLE = rf"(?:{TITLES}\.?\s+)+"
 # Behind "Mr J. " a surname follows, or the next sentence.
 OPENERS = "(?!(?:The|This|That|He|She|It|They|We|You|His|Her|In|On|At|But|And|When|Der|Die|Das|Er|Sie|Es|Il|Elle|El|La)\\b)"
 NEXT = rf"(?:[ \xa0]|(?<=[{UPPER}])(?<!\w[{UPPER}])\.[ \xa0]?{OPENERS})"
-NAME = rf"(?!(?:and|or|und|oder|et|ou|y|o)\b){PARTICLE}{WORD}{JOINED}(?:{NEXT}{PARTICLE}{CAPITALISED}{JOINED})*"
+NAME = rf"(?!(?:and|or|und|oder|et|ou|y|o)\b){PARTICLE}{WORD}{JOINED}(?:{NEXT}{PARTICLE}(?!{TITLES}){CAPITALISED}{JOINED})*"
 
 PHONES = (
     r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
@@ -54,7 +54,7 @@ PHONES = (
     r")(?![\d]|[.-]\d)",
 )
 KINDS: tuple[tuple[str, str], ...] = (
-    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
     ("card", r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"),
     ("phone", "|".join(PHONES)),
@@ -80,9 +80,14 @@ def entities_of(kind: str, found: str) -> list[str]:
     return [canonical(kind, w) for w in re.findall(WORD, found) if w not in PARTICLES] if kind == "name" else [canonical(kind, found)]
 
 
-@functools.cache
+LETTERS_BETWEEN: dict[tuple[int, int, str], str] = {}
+
+
 def letters_between(low: int, high: int, category: str) -> str:
-    return "".join(c for c in map(chr, range(low, high)) if unicodedata.category(c) == category and c.lower() == c and len(c.upper()) == 1)
+    key = low, high, category
+    if key not in LETTERS_BETWEEN:
+        LETTERS_BETWEEN[key] = "".join(c for c in map(chr, range(low, high)) if unicodedata.category(c) == category and c.lower() == c and len(c.upper()) == 1)
+    return LETTERS_BETWEEN[key]
 
 
 def alike(c: str) -> str:
@@ -149,7 +154,8 @@ def compiled() -> re.Pattern:
     """One pattern for all kinds; a cheap test of the place comes first, as most places in a text can't start a mention."""
     groups = {kind: f"(?P<{kind}>{pattern})" for kind, pattern in KINDS}
     email, name = groups.pop("email"), groups.pop("name")
-    return re.compile(f"(?<![A-Za-z0-9]){email}|(?=[\\d+(])(?:{'|'.join(groups.values())})|(?=[DFHMPS])\\b{TITLE}{name}")
+    # An address is tried once, from the start of its run of characters, so long dotted runs take no longer than others.
+    return re.compile(f"(?<![A-Za-z0-9._%+-])[._%+-]*+{email}|(?=[\\d+(])(?:{'|'.join(groups.values())})|(?=[DFHMPS])\\b{TITLE}{name}")
 
 
 def find_mentions(pattern: re.Pattern, text: str) -> list[tuple[int, int, str]]:
@@ -169,24 +175,29 @@ def find_mentions(pattern: re.Pattern, text: str) -> list[tuple[int, int, str]]:
     return out
 
 
+def row_key() -> Column:
+    """A number for each row, with or without an id; rows that share it also share the entities looked up for them."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row")
+
+
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Every mention of personal data: ``doc_id``, ``kind``, ``entity``."""
+    """Every mention of personal data: ``row`` (see ``row_key``), ``kind``, ``entity``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pattern = compiled()
         for batch in batches:
             found = [
-                (doc, m.lastgroup, entity)
-                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
+                (row, m.lastgroup, entity)
+                for row, text in zip(batch.column("row").to_pylist(), batch.column("text"), strict=True)
                 for m in pattern.finditer(text.as_py() or "")
                 for entity in entities_of(m.lastgroup, m[m.lastgroup])
             ]
             columns = list(zip(*found, strict=True)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())], names=["doc_id", "kind", "entity"]
+                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())], names=["row", "kind", "entity"]
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, kind string, entity string")
+    return docs.select(row_key(), "text").mapInArrow(find, "row long, kind string, entity string")
 
 
 def assign(entities: DataFrame, key: bytes, run: RunFolder) -> DataFrame:
@@ -227,7 +238,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, run: RunFolder) -> DataFr
     mentions = run.save(find_entities(docs).distinct(), "mentions")
     assigned = assign(run.save(mentions.select("kind", "entity").distinct(), "entities"), key, run)
     # What the key alone gives needs no lookup; the few later tries travel to the documents that need them.
-    later = mentions.join(assigned.where("attempt > 0"), ["kind", "entity"]).groupBy("doc_id")
+    later = mentions.join(assigned.where("attempt > 0"), ["kind", "entity"]).groupBy("row")
     later = run.save(later.agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("later")), "later")
 
     def rewrite(text: pa.Array, later: pa.Array) -> pa.Array:
@@ -252,7 +263,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, run: RunFolder) -> DataFr
             out.append({"text": "".join([*new, old[end:]]) if t.is_valid else None, "n": len(mentions)})
         return pa.array(out, pa.struct([("text", pa.string()), ("n", pa.int64())]))
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(later, "doc_id", "left")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", row_key()).join(later, "row", "left")
     done = rows.select("doc_id", F.arrow_udf(rewrite, "struct<text: string, n: long>")("text", "later").alias("new"))
     return done.select("doc_id", F.col("new.text").alias("text"), F.col("new.n").alias("n_replaced"))
 

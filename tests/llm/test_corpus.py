@@ -309,3 +309,60 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
         assert docs.dtypes == columns and now <= ids and len(now) > len(ids) / 2
         ids = now
     assert corpus_pipeline.encode(spark, docs, folder).count() == docs.count()
+
+
+def test_surrogates_of_rows_without_an_id(spark):
+    # Made-up people.
+    texts = ["Mr J met Mr Q. Mr X met Mr Y.", "Mr Q. Mr X", "Mr Q left. Mr X too"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, b"key", RunFolder(spark, "t")).collect()]
+    first = next(re.fullmatch(r"Mr (\w+) met Mr (\w+)\. Mr (\w+) met Mr (\w+)\.", t) for t in got if " met " in t).groups()
+    assert len(set(first)) == 4 and not set(first) & set("JQXY")
+    assert f"Mr {first[1]}. Mr {first[2]}" in got and f"Mr {first[1]} left. Mr {first[2]} too" in got
+
+
+def test_surrogates_without_the_library_on_executors(spark):
+    """Functions sent to Python workers hold all they need."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    sent = cloudpickle.dumps(lambda: surrogates.surrogate(b"key", "name", "łukasz"))
+    run = [sys.executable, "-c", "import pickle, sys; print(ascii(pickle.loads(sys.stdin.buffer.read())()))"]
+    done = subprocess.run(run, input=sent, capture_output=True, cwd="/", env={"PATH": os.environ["PATH"], "PYTHONPATH": os.path.dirname(os.path.dirname(sys.modules["pyspark"].__file__))})
+    assert done.stdout.decode().strip() == ascii(surrogates.surrogate(b"key", "name", "łukasz")), done.stderr.decode()
+
+
+def test_long_dotted_runs_take_linear_time():
+    import time
+
+    run = "a.a-" * 250_000
+    rules = [(kind, re.compile(pattern), value, least) for kind, pattern, value, least in secrets.RULES]
+    start = time.process_time()
+    assert secrets.find_spans(run, rules) == []
+    assert surrogates.find_mentions(surrogates.compiled(), run) == []
+    assert time.process_time() - start < 20
+    assert secrets.find_spans("see 1.http://u:p@host", rules) == [("url_login", 4, 17)]
+    assert surrogates.find_mentions(surrogates.compiled(), "%+ann.b@x.org") == [(2, 13, "email")]
+
+
+def test_base_secrets_equal_a_plain_search(spark):
+    # Made-up credentials in random places.
+    rng = random.Random(12)
+    parts = ["password", "TOKEN", "api_key", "apikey", "secret", "'", '"', " ", ":", "=", "AKIA", "Q7" * 9, "deadbeef" * 3, "abc", "123456", "é", "\n", "x.y/z"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(2, 30))) for _ in range(400))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = {
+        "assign": (re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A), 2, 6),
+        "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
+        "hex": (re.compile("[0-9a-f]+"), 0, 24),
+    }
+    ledger = secrets.BlobLedger(spark, RunFolder(spark, "t").uri)
+    for r in secrets.digest_spans(ledger.scan(docs)).collect():
+        found = [(m.start(), k, kind, m.end()) for k, (kind, (p, g, least)) in enumerate(plain.items()) for m in p.finditer(texts[r.doc_id] or "") if len(m[g]) >= least]
+        base = ",".join(f"{kind}:{a}:{b}" for a, _, kind, b in sorted(found))
+        counts = collections.Counter(f[2] for f in found)
+        assert (r.n_assign, r.n_access, r.n_hex) == (counts["assign"], counts["access"], counts["hex"])
+        assert r.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert set(filter(None, base.split(","))) <= set(r.spans.split(","))
