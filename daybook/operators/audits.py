@@ -110,7 +110,7 @@ def quantity_anomalies(drops: DataFrame) -> DataFrame:
     """Lines whose quantity is present but zero, negative or fractional (they still pass)."""
     t = type_sales(drops.select("drop_date", *SALE_COLUMNS))
     q = F.col("quantity_sold")
-    return t.where(q.isNotNull() & ((q <= 0) | (q != F.floor(q)))).select(
+    return t.where(q.isNotNull() & ((q <= 0) | (q != F.rint(q)))).select(
         "drop_date", "sale_id", "product_id", "vendor_id", "quantity_sold"
     )
 
@@ -155,7 +155,7 @@ def rate_problems(rates: DataFrame) -> DataFrame:
         F.when(parsed.isNull(), F.lit("no rate")),
         F.when(parsed == 0, F.lit("zero rate")),
         F.when(F.col("_n") > 1, F.lit("duplicate code")),
-        F.when(~F.coalesce(F.col("currency_code").rlike("^[A-Z]{3}$"), F.lit(False)), F.lit("bad code")),
+        F.when(~F.coalesce(F.col("currency_code").rlike(r"^[A-Z]{3}\z"), F.lit(False)), F.lit("bad code")),
     )
     return (
         j.select("currency_code", "exchange_rate", F.explode(problems).alias("problem"))
@@ -177,7 +177,7 @@ def product_price_problems(products: DataFrame) -> DataFrame:
     problem = (
         F.when(is_missing_token(p), F.lit("missing"))
         .when(num.isNull(), F.lit("not a number"))
-        .when(num != F.floor(num), F.lit("not whole"))
+        .when(num != F.rint(num), F.lit("not whole"))
     )
     return products.select("product_id", "product_price", problem.alias("problem")).where(
         F.col("problem").isNotNull()

@@ -29,15 +29,6 @@ from daybook.schemas import (
 _TEXT_SALE_COLUMNS = ["sale_id", "product_id", "vendor_id", "sale_currency"]
 
 
-def by_position(df: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Rename the columns after ``keep`` to ``names`` by position (headers are not trusted)."""
-    keep = keep or []
-    rest = [c for c in df.columns if c not in keep]
-    if len(rest) != len(names):
-        raise ValueError(f"expected {len(names)} data columns, found {len(rest)}: {rest}")
-    return df.select(*[F.col(c) for c in keep], *[F.col(f"`{o}`").alias(n) for o, n in zip(rest, names)])
-
-
 _EXPR_CACHE: dict[tuple, list] = {}
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.clean import release_report as release_report_frame
-from daybook.operators.typed import type_hold, type_sales, type_vendors
-from daybook.operators.warehouse import dedupe_rows, merge_by_sale_id
+from daybook.operators.typed import type_hold, type_products, type_rates, type_sales, type_vendors
+from daybook.operators.warehouse import dedupe_rows
 from daybook.plans.backfill import backfill, date_range, hold_after, rerun_date
 from daybook.plans.daily import (
     clean_of_day,
@@ -36,7 +36,9 @@ from daybook.schemas import FINAL_COLUMNS, FINAL_SCHEMA, SALE_COLUMNS
 from daybook.session import lake_for_inputs
 from daybook.sources.delimited import restore_line_breaks, spell_line_breaks, text_reader, write_csv
 from daybook.sources.delivery import deliver, read_delivery
+from daybook.sources.dimensions import reference_lists
 from daybook.sources.lake import type_stage_text
+from daybook.sources.parts import PartedWarehouse
 from daybook.sources.tables import SalesInputs, load_inputs
 from daybook.sources.warehouse import TableWarehouse
 
@@ -241,13 +243,19 @@ def publish_warehouse_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read()
 
 
+def merged_warehouse(spark: SparkSession, inputs: SalesInputs) -> PartedWarehouse:
+    """The published table with every run date of the span merged by sale id; dates merged before aren't merged again."""
+    final = final_rows(spark, inputs)
+    warehouse = PartedWarehouse(spark, f"{_backfill_lake(spark, inputs).root}/warehouse")
+    if not warehouse.exists():
+        warehouse.create(inputs.published)
+    warehouse.merge(final, span_days())
+    return warehouse
+
+
 def upsert_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published table after merging every run date's final rows by sale id, in date order."""
-    inputs = load_inputs(spark, tables_dir)
-    merged = merge_by_sale_id(inputs.published.select(*FINAL_COLUMNS), final_rows(spark, inputs))
-    wh = _scratch_warehouse(spark, inputs, "warehouse-upsert")
-    wh.replace(merged)
-    return wh.read()
+    return merged_warehouse(spark, load_inputs(spark, tables_dir)).read()
 
 
 def read_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,6 +292,18 @@ def scan_hold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_hold(inputs.held)
 
 
+def load_reference_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the delivered product list, vendor dump and rate list, typed, in one table.
+
+    Each typed list is also exposed by name for SQL: ``reference_products``,
+    ``reference_vendors`` and ``reference_rates``.
+    """
+    inputs = delivered_inputs(spark, tables_dir, [])
+    for name, typed in (("products", type_products(inputs.products)), ("vendors", type_vendors(inputs.vendors)), ("rates", type_rates(inputs.rates))):
+        typed.createOrReplaceTempView(f"reference_{name}")
+    return reference_lists(inputs.products, inputs.vendors, inputs.rates)
+
+
 def normalize_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing lines with every missing-value token replaced by NULL; other text unchanged."""
     from daybook.functions.missing import normalize_missing as normalize

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 # an unquoted empty cell, which the parser reports as this marker.
 _NULL_MARKER = "\u0000<null>\u0000"
 
+# Records in a file whose cells may hold line breaks: some tens of MB.
+LINES_PER_FILE = 250_000
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -91,16 +94,25 @@ def restore_line_breaks(df: DataFrame) -> DataFrame:
 
 
 def text_reader(
-    spark: SparkSession, columns: list[str], sep: str = ",", header: bool = True
+    spark: SparkSession, columns: list[str], sep: str = ",", header: bool = True, spanning: bool = False
 ) -> DataFrameReader:
-    """A CSV reader that applies an all-text schema by position."""
+    """A CSV reader that applies an all-text schema by position.
+
+    With ``spanning``, a quoted cell may hold line breaks, so that a record
+    spans lines. Such files can't be split: each is read by one task, and the
+    files of a folder in parallel.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.options(**read_options(sep, header)).schema(schema)
+    reader = spark.read.options(**read_options(sep, header)).schema(schema)
+    return reader.option("multiLine", True).option("lineSep", "\n") if spanning else reader
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: list[str] | None = None,
-              mode: str = "overwrite", dynamic: bool = False) -> None:
-    w = df.write.mode(mode).options(**write_options(sep))
+              mode: str = "overwrite", dynamic: bool = False, header: bool = True, spanning: bool = False) -> None:
+    """Write delimited text; with ``spanning``, in files of bounded size, each of which one task can read."""
+    w = df.write.mode(mode).options(**write_options(sep)).option("header", header)
+    if spanning:
+        w = w.option("maxRecordsPerFile", LINES_PER_FILE)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     if partition_by:

@@ -8,8 +8,8 @@ Layout under one root::
     vendor_dump/           pipe-delimited without header
     usd_rates/             pipe-delimited with header
 
-A delivered row is one line of text, so files split among tasks at any size;
-a cell holding a line break can't be delivered this way.
+Quoted cells keep every character, line breaks included. Files are of bounded
+size, so that they are read in parallel although none can be split.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def deliver(spark: SparkSession, tables: SalesInputs, root: str) -> None:
     if fs.exists(spark, finished):
         return
     write_landing_dumps(tables.drops, f"{root}/landing")
-    write_csv(tables.held.select(*HOLD_COLUMNS), f"{root}/held_sales")
+    write_csv(tables.held.select(*HOLD_COLUMNS), f"{root}/held_sales", spanning=True)
     write_dimension(tables.products.select(*PRODUCT_COLUMNS), f"{root}/product_list")
     write_dimension(tables.vendors.select(*VENDOR_COLUMNS), f"{root}/vendor_dump", header=False)
     write_dimension(tables.rates.select(*RATE_COLUMNS), f"{root}/usd_rates")
@@ -51,7 +51,7 @@ def read_delivery(
     return replace(
         tables,
         drops=read_landing_dumps(spark, f"{root}/landing", days),
-        held=text_reader(spark, HOLD_COLUMNS).csv(f"{root}/held_sales"),
+        held=text_reader(spark, HOLD_COLUMNS, spanning=True).csv(f"{root}/held_sales"),
         products=read_product_list(spark, f"{root}/product_list"),
         vendors=read_vendor_dump(spark, f"{root}/vendor_dump"),
         rates=read_rate_list(spark, f"{root}/usd_rates"),

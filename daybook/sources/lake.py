@@ -270,11 +270,13 @@ class Lake:
 
         Dynamic partition overwrite replaces exactly the dates present in
         ``df``; the committer publishes all of them only when the job succeeds.
+        A date of ``days`` without rows gets an empty folder in place of its old one.
         Rows are dealt by date first, large dates to several tasks, so the
         number of files of a date follows its size.
         """
         cols = ENRICHED_COLUMNS if stage == "enriched" else FINAL_COLUMNS
         self._begin(stage, days)
+        before = {d: fs.list_names(self.spark, self.stage_dir(stage, d)) for d in days}
         rows = df.select(F.col("run_date").cast("string").alias("run_date"), *cols)
         self._write(
             rows.hint("rebalance", F.col("run_date")),
@@ -282,6 +284,9 @@ class Lake:
             partition_by=["run_date"],
             dynamic=True,
         )
+        for day, names in before.items():
+            if fs.list_names(self.spark, self.stage_dir(stage, day)) == names:
+                self._write(self.spark.createDataFrame([], _ddl(cols)), self.stage_dir(stage, day))
         self.mark_done(stage, days)
 
     def read_stage(self, stage: str, days: Iterable[dt.date]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Layout: ``<landing_root>/drop_date=YYYY-MM-DD/*.dat`` (any file names).
 Columns are bound by position, never by the header's names, and every
-cell is read as text; typing is a separate step. Reading a set of dates
+cell is read as text, line breaks in quoted cells included; typing is a
+separate step. Dumps are read in parallel file by file. Reading a set of dates
 lists only their folders, so other days are never opened.
 """
 
@@ -34,7 +35,7 @@ def read_landing_dumps(
     empty); without it, the whole landing area is read and ``drop_date``
     comes from the folder names, so later filters on it prune folders.
     """
-    reader = text_reader(spark, SALE_COLUMNS, sep=PIPE, header=True).option("basePath", landing_root)
+    reader = text_reader(spark, SALE_COLUMNS, sep=PIPE, spanning=True).option("basePath", landing_root)
     if days is None:
         folders = [landing_root]
     else:
@@ -54,6 +55,7 @@ def write_landing_dumps(lines: DataFrame, landing_root: str) -> None:
         sep=PIPE,
         partition_by=["drop_date"],
         dynamic=True,
+        spanning=True,
     )
 
 

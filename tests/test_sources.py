@@ -30,3 +30,38 @@ def test_product_list_and_rates_with_header(spark, scratch):
         f.write("Swiss Franc|CHF| 0.8839 |2024-03-01\nSouth Korean Won|KRW|n/a|2024-03-01\n")
     rates = {x.currency_code: x.exchange_rate for x in type_rates(read_rate_list(spark, r)).collect()}
     assert rates == {"CHF": 0.8839, "KRW": None}
+
+
+def test_delivered_files_keep_every_character(spark, scratch):
+    import datetime as dt
+    import random
+    from collections import Counter
+
+    from daybook.schemas import HOLD_COLUMNS, PRODUCT_COLUMNS, RATE_COLUMNS, SALE_COLUMNS, VENDOR_COLUMNS, text_schema
+    from daybook.sources import delimited
+    from daybook.sources.delivery import deliver, read_delivery
+    from daybook.sources.tables import SalesInputs
+
+    # Odd cells made up here: line breaks, quotes, delimiters, outer spaces, letters of several scripts.
+    rng = random.Random(4)
+    parts = ["\n", "\r", "\r\n", '"', "|", ",", " ", "\\", "a", "é", "日本", "\t", "00501", "#", "'"]
+
+    def table(columns, n):
+        cells = [tuple(rng.choice([None, "", "x", "".join(rng.choices(parts, k=rng.randint(1, 5)))]) for _ in columns) for _ in range(n)]
+        return spark.createDataFrame(cells, text_schema(columns))
+
+    drops = table(SALE_COLUMNS, 300).selectExpr("date_add(date'2024-03-04', pmod(hash(*), 3)) AS drop_date", "*")
+    held, products, vendors, rates = (table(c, 200) for c in (HOLD_COLUMNS, PRODUCT_COLUMNS, VENDOR_COLUMNS, RATE_COLUMNS))
+    tables = SalesInputs(drops, held, products, vendors, rates, None)
+    delimited.LINES_PER_FILE = 40
+    try:
+        deliver(spark, tables, scratch)
+    finally:
+        delimited.LINES_PER_FILE = 250_000
+    back = read_delivery(spark, scratch, tables)
+    for name in ("drops", "held", "products", "vendors", "rates"):
+        sent, read = (Counter(map(tuple, getattr(t, name).collect())) for t in (tables, back))
+        assert sent == read, name
+    assert len(back.products.inputFiles()) >= 5
+    day = dt.date(2024, 3, 5)
+    assert read_delivery(spark, scratch, tables, [day]).drops.count() == drops.where(f"drop_date = '{day}'").count()
