@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.missing import normalize_missing
+from daybook.functions.parse import parse_iso_date
 from daybook.operators.typed import type_products, type_rates, type_vendors
 from daybook.schemas import PRODUCT_COLUMNS, RATE_COLUMNS, VENDOR_COLUMNS
 from daybook.sources.delimited import text_reader, write_csv
@@ -45,6 +47,8 @@ def reference_lists(products: DataFrame, vendors: DataFrame, rates: DataFrame) -
     are NULL, and so are amounts and dates that can't be read; the line stays.
     """
     none = F.lit(None)
+    products, vendors, rates = (normalize_missing(df, df.columns) for df in (products, vendors, rates))
+    rates = rates.withColumn("currency_updated_date", parse_iso_date("currency_updated_date"))
     parts = [
         ("products", type_products(products), "product_id", "product_name", none, F.col("product_price"), "product_updated_date"),
         ("vendors", type_vendors(vendors), "vendor_id", "vendor_name", F.col("vendor_add_zip"), none, "vendor_updated_date"),
