@@ -164,9 +164,8 @@ def rate_problems(rates: DataFrame) -> DataFrame:
 
 
 def held_id_conflicts(held: DataFrame) -> DataFrame:
-    """Held sale ids with more than one row, which multiply the sale when it is resent."""
-    h = normalize_missing(held, ["sale_id"]).where(F.col("sale_id").isNotNull())
-    return h.groupBy("sale_id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    """Held sale ids, as stored, with more than one row, which multiply the sale when it is resent."""
+    return held.where(F.col("sale_id").isNotNull()).groupBy("sale_id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
 def product_price_problems(products: DataFrame) -> DataFrame:

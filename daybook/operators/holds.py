@@ -66,4 +66,6 @@ def snapshot_diff(holds: DataFrame, days: list[dt.date]) -> DataFrame:
         F.count(F.when(~F.col("c") & F.col("p"), 1)).alias("n_left"),
         F.count(F.when(F.col("c") & F.col("p"), 1)).alias("n_stayed"),
     )
-    return counted
+    # A date with nothing held on it or the day before has a row too.
+    dates = holds.sparkSession.createDataFrame([(d,) for d in days], "run_date date")
+    return dates.join(counted, "run_date", "left").na.fill(0)

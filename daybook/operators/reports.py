@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 RANK_BANDS = 100
 
 
-def _usd_sum() -> F.Column:
+def _usd_sum(column: str = "sale_amount_usd", window: WindowSpec | None = None) -> Column:
     """Sum of USD amounts in exact cents, so totals (and ranks on ties) do not depend on the
     order in which partitions are added up. Amounts too large for cents are added as doubles."""
-    amount = F.col("sale_amount_usd")
+
+    def total(c: Column) -> Column:
+        return c if window is None else c.over(window)
+
+    amount = F.col(column)
     large = F.when(F.abs(amount) >= 1e15, amount)
-    cents = F.sum(F.when(F.abs(amount) < 1e15, amount).cast("decimal(18,2)")).cast("double")
-    return F.when(F.count(large) == 0, cents).otherwise(F.coalesce(cents, F.lit(0.0)) + F.sum(large))
+    cents = total(F.sum(F.when(F.abs(amount) < 1e15, amount).cast("decimal(18,2)"))).cast("double")
+    return F.when(total(F.count(large)) == 0, cents).otherwise(F.coalesce(cents, F.lit(0.0)) + total(F.sum(large)))
 
 
 def daily_revenue(final: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def top_by_revenue(final: DataFrame, key: str, k: int = 10, with_share: bool = F
     )
     cols = ["rank", key, "total_usd"]
     if with_share:
-        grand = totals.select(F.sum(F.col("total_usd").cast("decimal(38,2)")).cast("double")).scalar()
+        grand = totals.select(_usd_sum("total_usd")).scalar()
         ranked = ranked.withColumn("share", F.col("total_usd") / grand)
         cols.append("share")
     return ranked.select(*cols)
@@ -87,7 +91,7 @@ def _daily_usd(final: DataFrame, key: str) -> DataFrame:
 def running_revenue_by_product(final: DataFrame) -> DataFrame:
     """Per product and run date: that date's USD and the running total up to it."""
     w = Window.partitionBy("product_id").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = F.sum(F.col("day_usd").cast("decimal(38,2)")).over(w).cast("double")
+    cumulative = _usd_sum("day_usd", w)
     return _daily_usd(final, "product_id").withColumn("cumulative_usd", cumulative)
 
 
@@ -179,12 +183,12 @@ def revenue_by_vendor_country(final: DataFrame, vendor_countries: DataFrame) ->
     one row per vendor; a vendor listing several countries counts under each.
     """
     per_vendor = final.groupBy("vendor_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("sale_amount_usd").cast("decimal(38,2)")).alias("_usd")
+        F.count(F.lit(1)).alias("_n"), _usd_sum().alias("_usd")
     )
     vc = vendor_countries.select(F.col("vendor_id").alias("_vid"), "vendor_add_country").distinct()
     j = per_vendor.join(vc, per_vendor["vendor_id"] == vc["_vid"], "left")
     return j.groupBy("vendor_add_country").agg(
-        F.sum("_n").cast("bigint").alias("n_rows"), F.sum("_usd").cast("double").alias("total_usd")
+        F.sum("_n").cast("bigint").alias("n_rows"), _usd_sum("_usd").alias("total_usd")
     )
 
 

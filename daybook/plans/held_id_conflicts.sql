@@ -1,6 +1,5 @@
--- Held sale ids with more than one row.
-WITH tok(t) AS (VALUES (''), ('NaN'), ('nan'), ('-NaN'), ('-nan'), ('NA'), ('N/A'), ('n/a'), ('<NA>'), ('NULL'), ('null'), ('None'), ('#N/A'), ('#N/A N/A'), ('#NA'), ('1.#IND'), ('-1.#IND'), ('1.#QNAN'), ('-1.#QNAN'))
-SELECT CASE WHEN sale_id IN (SELECT t FROM tok) THEN NULL ELSE sale_id END AS sale_id, count(*) AS n_rows
+-- Held sale ids, as stored, with more than one row.
+SELECT sale_id, count(*) AS n_rows
 FROM held_sales
-WHERE CASE WHEN sale_id IN (SELECT t FROM tok) THEN NULL ELSE sale_id END IS NOT NULL
-GROUP BY 1 HAVING count(*) > 1
+WHERE sale_id IS NOT NULL
+GROUP BY sale_id HAVING count(*) > 1

@@ -1,33 +1,9 @@
 -- Outcome of every held row on the first run date (2024-03-04).
-WITH tok(t) AS (VALUES (''), ('NaN'), ('nan'), ('-NaN'), ('-nan'), ('NA'), ('N/A'), ('n/a'), ('<NA>'), ('NULL'), ('null'), ('None'), ('#N/A'), ('#N/A N/A'), ('#NA'), ('1.#IND'), ('-1.#IND'), ('1.#QNAN'), ('-1.#QNAN')),
-landing AS (
-    SELECT
-        CASE WHEN sale_id IN (SELECT t FROM tok) THEN NULL ELSE sale_id END AS sale_id,
-        CASE WHEN product_id IN (SELECT t FROM tok) THEN NULL ELSE product_id END AS product_id,
-        CASE WHEN regexp_full_match(regexp_replace(CASE WHEN quantity_sold IN (SELECT t FROM tok) THEN NULL ELSE quantity_sold END, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(CASE WHEN quantity_sold IN (SELECT t FROM tok) THEN NULL ELSE quantity_sold END, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS quantity_sold,
-        CASE WHEN vendor_id IN (SELECT t FROM tok) THEN NULL ELSE vendor_id END AS vendor_id,
-        CASE WHEN regexp_full_match(CASE WHEN sale_date IN (SELECT t FROM tok) THEN NULL ELSE sale_date END, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN TRY_CAST(CASE WHEN sale_date IN (SELECT t FROM tok) THEN NULL ELSE sale_date END AS TIMESTAMP) END AS sale_date,
-        CASE WHEN regexp_full_match(regexp_replace(CASE WHEN sale_amount IN (SELECT t FROM tok) THEN NULL ELSE sale_amount END, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(CASE WHEN sale_amount IN (SELECT t FROM tok) THEN NULL ELSE sale_amount END, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS sale_amount,
-        CASE WHEN sale_currency IN (SELECT t FROM tok) THEN NULL ELSE sale_currency END AS sale_currency
-    FROM sale_drops
-    WHERE drop_date = DATE '2024-03-04'
-),
-hold AS (
-    SELECT
-        CASE WHEN sale_id IN (SELECT t FROM tok) THEN NULL ELSE sale_id END AS sale_id,
-        CASE WHEN product_id IN (SELECT t FROM tok) THEN NULL ELSE product_id END AS product_id,
-        CASE WHEN regexp_full_match(regexp_replace(CASE WHEN quantity_sold IN (SELECT t FROM tok) THEN NULL ELSE quantity_sold END, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(CASE WHEN quantity_sold IN (SELECT t FROM tok) THEN NULL ELSE quantity_sold END, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS quantity_sold,
-        CASE WHEN vendor_id IN (SELECT t FROM tok) THEN NULL ELSE vendor_id END AS vendor_id,
-        CASE WHEN regexp_full_match(CASE WHEN sale_date IN (SELECT t FROM tok) THEN NULL ELSE sale_date END, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN TRY_CAST(CASE WHEN sale_date IN (SELECT t FROM tok) THEN NULL ELSE sale_date END AS TIMESTAMP) END AS sale_date,
-        CASE WHEN regexp_full_match(regexp_replace(CASE WHEN sale_amount IN (SELECT t FROM tok) THEN NULL ELSE sale_amount END, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace(CASE WHEN sale_amount IN (SELECT t FROM tok) THEN NULL ELSE sale_amount END, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS sale_amount,
-        CASE WHEN sale_currency IN (SELECT t FROM tok) THEN NULL ELSE sale_currency END AS sale_currency,
-        reason_invalid
-    FROM held_sales
-),
-resent AS (
-    SELECT sale_id, count(*) AS n FROM landing WHERE sale_id IS NOT NULL GROUP BY sale_id
+WITH resent AS (
+    SELECT sale_id, count(*) AS n FROM sale_drops
+    WHERE drop_date = DATE '2024-03-04' AND sale_id IS NOT NULL GROUP BY sale_id
 )
 SELECT h.sale_id, h.reason_invalid,
     CASE WHEN r.n > 0 THEN 'released' ELSE 'carried' END AS outcome,
     CAST(coalesce(r.n, 0) AS BIGINT) AS n_resent_lines
-FROM hold h LEFT JOIN resent r ON h.sale_id = r.sale_id
+FROM held_sales h LEFT JOIN resent r ON h.sale_id = r.sale_id

@@ -26,7 +26,6 @@ from daybook.plans.backfill import backfill, date_range, hold_after, rerun_date
 from daybook.plans.daily import (
     clean_of_day,
     count_stages,
-    landing_of_day,
     prepare_dimensions,
     run_daily,
     seed_hold,
@@ -38,6 +37,7 @@ from daybook.sources.delimited import restore_line_breaks, spell_line_breaks, te
 from daybook.sources.delivery import deliver, read_delivery
 from daybook.sources.dimensions import reference_lists
 from daybook.sources.lake import type_stage_text
+from daybook.sources.landing import lines_of_day
 from daybook.sources.parts import PartedWarehouse
 from daybook.sources.tables import SalesInputs, load_inputs
 from daybook.sources.warehouse import TableWarehouse
@@ -172,9 +172,9 @@ def stage_counts(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST
 
 
 def release_report(spark: SparkSession, tables_dir: str, run_date: dt.date = FIRST_RUN_DATE) -> DataFrame:
-    """For each held row, whether its sale was resent on the run date (released) or carried."""
+    """For each held row, whether its sale was resent on the run date (released) or carried; ids are compared and kept as stored."""
     inputs = load_inputs(spark, tables_dir)
-    return release_report_frame(type_hold(inputs.held), landing_of_day(inputs, run_date))
+    return release_report_frame(inputs.held, lines_of_day(inputs.drops, run_date))
 
 
 # ----- multi-date jobs -------------------------------------------------------
