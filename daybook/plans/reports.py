@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import audits, holds, losses, reports, sketches
 from daybook.operators.dimensions import asof_price, attach_vendor, history, latest_rows
+from daybook.operators.suggestions import nearest_ids
 from daybook.operators.typed import type_products, type_rates, type_vendors
 from daybook.operators.warehouse import inconsistent_rows, rerun_duplicates_by_day
 from daybook.plans.backfill import backfill
@@ -164,6 +165,13 @@ def unpriced_sales(spark, tables_dir):
     return losses.unpriced(valid_rows_all_dates(spark, inputs), inputs.products)
 
 
+def suggest_product_ids(spark, tables_dir, limit=2):
+    """The listed product that each unlisted product id in valid sales most likely means."""
+    inputs = load_inputs(spark, tables_dir)
+    lost = losses.unpriced(valid_rows_all_dates(spark, inputs), inputs.products)
+    return nearest_ids(lost.where("product_id is not null").select("product_id", "n_rows"), inputs.products, limit)
+
+
 def unconverted_sales(spark, tables_dir):
     """Priced sales that get no USD amount, per currency and cause."""
     inputs = load_inputs(spark, tables_dir)

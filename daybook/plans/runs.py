@@ -243,12 +243,15 @@ def publish_warehouse_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read()
 
 
-def merged_warehouse(spark: SparkSession, inputs: SalesInputs) -> PartedWarehouse:
-    """The published table with every run date of the span merged by sale id; dates merged before aren't merged again."""
+def merged_warehouse(spark: SparkSession, inputs: SalesInputs, feed: bool = False) -> PartedWarehouse:
+    """The published table with every run date of the span merged by sale id; dates merged before aren't merged again.
+
+    With ``feed`` it is a table of its own that keeps what each merge changed.
+    """
     final = final_rows(spark, inputs)
-    warehouse = PartedWarehouse(spark, f"{_backfill_lake(spark, inputs).root}/warehouse")
+    warehouse = PartedWarehouse(spark, f"{_backfill_lake(spark, inputs).root}/warehouse{'-with-feed' if feed else ''}")
     if not warehouse.exists():
-        warehouse.create(inputs.published)
+        warehouse.create(inputs.published, feed=feed)
     warehouse.merge(final, span_days())
     return warehouse
 
@@ -258,6 +261,11 @@ def upsert_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_warehouse(spark, load_inputs(spark, tables_dir)).read()
 
 
+def warehouse_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that each run date's merge adds to or removes from the warehouse, for copies that follow it."""
+    return merged_warehouse(spark, load_inputs(spark, tables_dir), feed=True).read_changes()
+
+
 def read_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of the published table, repeats kept, read as parallel splits."""
     inputs = load_inputs(spark, tables_dir)

@@ -34,6 +34,7 @@ REASON_VENDOR = "Vendor ID Missing"
 
 STATUS_VALID = "valid"
 STATUS_HELD = "held"
+STATUS_EXPIRED = "expired"
 
 SALE_COLUMNS = [
     "sale_id",

@@ -4,6 +4,7 @@ Layout under one root URI::
 
     clean/run_date=D/status=valid/    valid sales of run date D
     clean/run_date=D/status=held/     the hold snapshot left by run date D
+    clean/run_date=D/status=expired/  held rows archived on run date D, if they expire
     enriched/run_date=D/              priced sales
     final/run_date=D/                 US-dollar sales, as published
     _progress/<stage>/D               written after stage output for D committed
@@ -31,6 +32,7 @@ from daybook.schemas import (
     FINAL_COLUMNS,
     HOLD_COLUMNS,
     SALE_COLUMNS,
+    STATUS_EXPIRED,
     STATUS_HELD,
     STATUS_VALID,
 )
@@ -225,8 +227,15 @@ class Lake:
 
     def read_holds(self, days: Iterable[dt.date]) -> DataFrame:
         """Typed hold snapshots of the given run dates, with ``run_date`` (one scan)."""
+        return self._read_held(days, STATUS_HELD)
+
+    def read_expired(self, days: Iterable[dt.date]) -> DataFrame:
+        """Typed rows that left the hold set for the archive on the given run dates, with ``run_date``."""
+        return self._read_held(days, STATUS_EXPIRED)
+
+    def _read_held(self, days: Iterable[dt.date], status: str) -> DataFrame:
         days = [d for d in days if self.is_done("clean", d)]
-        paths = self._status_paths(days, STATUS_HELD)
+        paths = self._status_paths(days, status)
         if not paths:
             return self.spark.createDataFrame([], "run_date date, " + _hold_ddl())
         raw = self._read_text(paths, HOLD_COLUMNS, base=self.stage_root("clean"))
