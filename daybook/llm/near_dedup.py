@@ -8,9 +8,10 @@ Large groups of near copies would give pairs without end, so not all pairs
 of a bucket are formed:
 
 1. Equal shingle sets become one representative.
-2. Each bucket links its members to one centre, the member that shares most
-   buckets with others. Counting equal lanes estimates the similarity;
-   candidates near or above the threshold are confirmed on their sets.
+2. Each bucket has one centre, the member that shares most buckets with
+   others. Counting equal lanes estimates the similarity; each document is
+   confirmed on its set with the likest of its centres, if that is near or
+   above the threshold. So a set is sent once here.
 3. Buckets whose members still lie in several components are compared in
    blocks of bounded size, each pair once and only across components, so that
    no link between different texts is lost. Signatures are compared first;
@@ -206,8 +207,10 @@ def near_duplicates(docs: DataFrame, run: RunFolder) -> DataFrame:
     sets = run.save(texts.join(wanted, "hash").dropDuplicates(["hash"]).select("rep", "text").mapInArrow(_sets, "rep long, shingles array<long>"), "sets")
     words = reps.select("rep", "words")
     near = stars.join(words, "rep").join(words.select(F.col("rep").alias("centre"), F.col("words").alias("centre_words")), "centre")
-    near = run.save(near.where(estimate("words", "centre_words") >= LEAST_ESTIMATE).select("rep", "centre"), "near")
-    pairs = near.join(sets, "rep").join(sets.select(F.col("rep").alias("centre"), F.col("shingles").alias("others")), "centre")
+    near = near.select("rep", "centre", estimate("words", "centre_words").alias("likeness")).where(f"likeness >= {LEAST_ESTIMATE}")
+    near = run.save(near.groupBy("rep").agg(F.max_by("centre", F.struct("likeness", -F.col("centre"))).alias("centre")), "near")
+    centre_sets = sets.join(near.select(F.col("centre").alias("rep")).distinct(), "rep", "left_semi")
+    pairs = near.join(sets, "rep").join(centre_sets.select(F.col("rep").alias("centre"), F.col("shingles").alias("others")), "centre")
     common = pairs.select("rep", "centre", (F.size("shingles") + F.size("others")).alias("total"), F.size(F.array_intersect("shingles", "others")).alias("common"))
     first = components(common.where(f"100 * common >= {PERCENT} * (total - common)").select("rep", "centre"), run, "stars")
 
