@@ -6,9 +6,9 @@ else the held ones; every other column is today's. Complete rows are
 valid; the rest are held with a reason. Held rows whose sale was not resent
 (or that have no sale id at all) are carried to the new hold set unchanged.
 
-Every step is a join, filter, union or distinct on the DataFrame API, so
-Catalyst shuffles both sides once on ``sale_id`` and reuses that exchange
-for the repair join and the carry anti-join.
+Every step is a join, filter, union or distinct on the DataFrame API. What
+repeats is counted before it is shuffled: held rows for the repair join, and
+the ids of today's lines for telling which held rows carry over.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.copies import repeat_rows
 from daybook.schemas import (
     HOLD_COLUMNS,
     REASON_QUANTITY,
@@ -45,15 +46,17 @@ def combine_with_hold(landing: DataFrame, hold: DataFrame) -> DataFrame:
 
     One output row per (line, matching held row), or the line alone when
     nothing matches; NULL ids match nothing. Only three hold columns are
-    read, so the hold side shuffles narrow rows.
+    read, and held rows alike in them travel once with their number. So an id
+    held very often brings few rows to the join, whose other side, the lines,
+    can be split among tasks.
     """
-    held = hold.select(
+    held = hold.where(F.col("sale_id").isNotNull()).groupBy(
         F.col("sale_id").alias("_held_id"),
         F.col("quantity_sold").alias("_held_quantity"),
         F.col("vendor_id").alias("_held_vendor"),
-    )
+    ).agg(F.count(F.lit(1)).alias("_held_rows"))
     joined = landing.join(held, landing["sale_id"] == held["_held_id"], "left")
-    return joined.select(
+    return repeat_rows(joined, F.coalesce("_held_rows", F.lit(1).cast("long"))).select(
         "sale_id",
         "product_id",
         F.coalesce("quantity_sold", "_held_quantity").alias("quantity_sold"),
@@ -74,15 +77,20 @@ def rejected_rows(combined: DataFrame) -> DataFrame:
     return combined.where(~is_complete()).select(*SALE_COLUMNS, reject_reason().alias("reason_invalid"))
 
 
+def _ids(landing: DataFrame) -> DataFrame:
+    """Each id once, so that one with many lines costs a row per task on the shuffle."""
+    return landing.select(F.col("sale_id").alias("_resent_id")).where("_resent_id is not null").distinct()
+
+
 def carried_rows(hold: DataFrame, landing: DataFrame) -> DataFrame:
     """Held rows whose ``sale_id`` is NULL or not resent today, with their old reason."""
-    resent = landing.select(F.col("sale_id").alias("_resent_id"))
+    resent = _ids(landing)
     return hold.join(resent, hold["sale_id"] == resent["_resent_id"], "left_anti").select(*HOLD_COLUMNS)
 
 
 def released_rows(hold: DataFrame, landing: DataFrame) -> DataFrame:
     """Held rows whose ``sale_id`` reappears today, complete or not."""
-    resent = landing.select(F.col("sale_id").alias("_resent_id"))
+    resent = _ids(landing)
     return hold.join(resent, hold["sale_id"] == resent["_resent_id"], "left_semi").select(*HOLD_COLUMNS)
 
 

@@ -32,24 +32,15 @@ class TableWarehouse:
     def _pointer(self) -> str:
         return f"{self.path}/_CURRENT"
 
-    def _pointer_lines(self) -> list[str]:
-        text = fs.read_text(self.spark, self._pointer())
-        return [line for line in (text or "").splitlines() if line.strip()]
-
     def version(self) -> int | None:
-        lines = self._pointer_lines()
-        return int(lines[0]) if lines else None
-
-    def applied(self) -> set[str]:
-        """Labels (such as merged run dates) recorded with the current version."""
-        return set(self._pointer_lines()[1:])
+        text = fs.read_text(self.spark, self._pointer())
+        return int(text) if text else None
 
     def _dir(self, version: int) -> str:
         return f"{self.path}/v={version}"
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier ``version``."""
-        v = self.version() if version is None else version
+    def read(self) -> DataFrame:
+        v = self.version()
         if v is None:
             return self.spark.createDataFrame([], FINAL_SCHEMA)
         return self.spark.read.schema(FINAL_SCHEMA).parquet(self._dir(v))
@@ -62,18 +53,12 @@ class TableWarehouse:
             return
         rows.select(*FINAL_COLUMNS).write.mode("append").parquet(self._dir(v))
 
-    def replace(self, rows: DataFrame, applied: set[str] | None = None) -> None:
-        """Atomically replace the whole table with ``rows``.
-
-        ``applied`` labels what the new version contains (for example the run
-        dates merged into it); they switch together with the data, so a
-        restarted merge can tell exactly what is already in the table.
-        """
+    def replace(self, rows: DataFrame) -> None:
+        """Atomically replace the whole table with ``rows``."""
         v = self.version()
         nxt = 0 if v is None else v + 1
         rows.select(*FINAL_COLUMNS).write.mode("overwrite").parquet(self._dir(nxt))
-        labels = sorted(applied if applied is not None else self.applied())
-        fs.write_text(self.spark, self._pointer(), "\n".join([str(nxt), *labels]))
+        fs.write_text(self.spark, self._pointer(), str(nxt))
 
 
 def day_predicates(days: list[dt.date | None]) -> list[str]:

@@ -1,8 +1,13 @@
 """The clean stage on the hand-made golden scenario and its edge cases."""
 
 import datetime as dt
+import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from daybook.operators.clean import clean_day, release_report
+from daybook.operators.copies import repeat_rows
 from daybook.operators.pricing import convert_to_usd, price_sales
 from daybook.operators.typed import type_hold, type_products, type_rates, type_sales
 from daybook.schemas import HOLD_COLUMNS, PRODUCT_COLUMNS, RATE_COLUMNS, SALE_COLUMNS
@@ -90,6 +95,29 @@ def test_repeated_rejects_are_held_once_and_repeated_valid_rows_stay(spark):
     assert res.valid.count() == 2
 
 
+def test_repair_join_equals_pairing_lines_with_held_rows_for_a_hot_id(spark):
+    rng = random.Random(8)
+    pick = lambda n: "HOT" if rng.random() < 1 / 3 else rng.choice([None, *(f"S{k}" for k in range(n))])
+    hold = [(pick(40), "P1", *rng.choice([(None, "V1"), (None, "V2"), ("2", None), (None, None)]), None, None, "USD", "x") for _ in range(150)]
+    landing = [(pick(40), "P1", rng.choice([None, "4"]), rng.choice([None, "V9"]), None, None, rng.choice(["USD", "INR"])) for _ in range(200)]
+    l, h = frames(spark, landing=landing, hold=hold)
+    held = [(r.sale_id, r.quantity_sold, r.vendor_id) for r in h.collect()]
+    expected = Counter()
+    for r in l.collect():
+        for _, quantity, vendor in [x for x in held if x[0] is not None and x[0] == r.sale_id] or [(None, None, None)]:
+            row = r.asDict() | {"quantity_sold": quantity if r.quantity_sold is None else r.quantity_sold, "vendor_id": r.vendor_id or vendor}
+            expected[tuple(row.values())] += 1
+    assert Counter(map(tuple, clean_day(l, h).combined.collect())) == expected
+    resent = {r[0] for r in landing}
+    carried = Counter(r[0] for r in hold if r[0] is None or r[0] not in resent)
+    assert Counter(r.sale_id for r in clean_day(l, h).carried.collect()) == carried
+
+
+def test_rows_repeat_beyond_one_array(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 10_000), ("c", 20_001)], "name string, n long")
+    assert {r["name"]: r["count"] for r in repeat_rows(rows, F.col("n")).groupBy("name").count().collect()} == {"a": 1, "b": 10_000, "c": 20_001}
+
+
 def test_empty_landing_carries_every_held_row(spark):
     l, h = frames(spark, landing=[])
     res = clean_day(l, h)
