@@ -47,6 +47,10 @@ def _iso(day: dt.date) -> str:
     return day.isoformat()
 
 
+# Parquet files say which sale ids they may hold, so that a search for a few ids skips most of them. The filters'
+# size follows the number of ids.
+ID_FILTERS = {"parquet.bloom.filter.enabled#sale_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 # Text of a date's marker while its output is being replaced.
 REWRITING = "rewriting"
 
@@ -147,7 +151,7 @@ class Lake:
         if self.fmt == "csv":
             write_csv(spell_line_breaks(df), path, partition_by=partition_by, dynamic=dynamic)
         else:
-            w = df.write.mode("overwrite")
+            w = df.write.mode("overwrite").options(**ID_FILTERS)
             if dynamic:
                 w = w.option("partitionOverwriteMode", "dynamic")
             if partition_by:

@@ -1,7 +1,14 @@
 """Dimension files and the lake's text round trips."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from daybook.operators.chains import rows_of_ids
 from daybook.operators.typed import type_products, type_rates, type_vendors
+from daybook.schemas import FINAL_SCHEMA
 from daybook.sources.dimensions import read_product_list, read_rate_list, read_vendor_dump
+from daybook.sources.lake import Lake
 
 
 def test_headerless_vendor_dump_keeps_zip_text(spark, scratch):
@@ -65,3 +72,16 @@ def test_delivered_files_keep_every_character(spark, scratch):
     assert len(back.products.inputFiles()) >= 5
     day = dt.date(2024, 3, 5)
     assert read_delivery(spark, scratch, tables, [day]).drops.count() == drops.where(f"drop_date = '{day}'").count()
+
+
+def test_search_for_an_id_skips_files_without_it(spark, scratch):
+    day, lake = dt.date(2024, 3, 4), Lake(spark, f"{scratch}/lake", fmt="parquet")
+    cells = {"sale_id": F.sha2(F.col("id").cast("string"), 256), "quantity_sold": F.col("id").cast("double")}
+    sales = spark.range(0, 8000, 1, 8).select(*[cells.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FINAL_SCHEMA])
+    lake.write_stage_day("final", day, sales)
+    wanted = sales.where("quantity_sold = 5").first().sale_id
+    found = rows_of_ids(lake.read_stage("final", [day]), [wanted, "absent"])
+    assert [r.quantity_sold for r in found.collect()] == [5.0]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+    assert rows_of_ids(sales, []).count() == 0
