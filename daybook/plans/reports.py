@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import audits, holds, losses, reports, sketches
+from daybook.operators.copies import repeated
 from daybook.operators.dimensions import asof_price, attach_vendor, history, latest_rows
 from daybook.operators.suggestions import nearest_ids
 from daybook.operators.typed import type_products, type_rates, type_vendors
@@ -30,7 +31,7 @@ from daybook.sources.tables import load_inputs
 
 
 def _final(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return final_rows(spark, load_inputs(spark, tables_dir))
+    return final_rows(spark, load_inputs(spark, tables_dir), counted=True)
 
 
 # ----- revenue reports -------------------------------------------------------
@@ -98,7 +99,7 @@ def revenue_by_vendor_country(spark, tables_dir):
     """USD per vendor country, from the current vendor list."""
     inputs = load_inputs(spark, tables_dir)
     current = latest_rows(type_vendors(inputs.vendors), "vendor_id", "vendor_updated_date")
-    return reports.revenue_by_vendor_country(final_rows(spark, inputs), current)
+    return reports.revenue_by_vendor_country(final_rows(spark, inputs, counted=True), current)
 
 
 def vendor_enriched_sales(spark, tables_dir):
@@ -110,7 +111,7 @@ def vendor_enriched_sales(spark, tables_dir):
 
 def approx_usd_quantiles(spark, tables_dir):
     """Sketch percentiles (p50, p90, p99) of the USD amount per currency."""
-    return sketches.approx_usd_quantiles(_final(spark, tables_dir))
+    return sketches.approx_usd_quantiles(final_rows(spark, load_inputs(spark, tables_dir)))
 
 
 def forecast_daily_units(spark, tables_dir):
@@ -143,7 +144,7 @@ def hold_aging(spark, tables_dir):
 def release_latency(spark, tables_dir):
     """Days each sale spent held before it first became valid."""
     inputs, lake, h = _holds(spark, tables_dir, include_seed=True)
-    return holds.release_latency(h, lake.read_valid(span_days()))
+    return holds.release_latency(h, lake.read_valid(span_days(), counted=True))
 
 
 def hold_snapshot_diff(spark, tables_dir):
@@ -156,45 +157,45 @@ def hold_snapshot_diff(spark, tables_dir):
 def unknown_vendor_sales(spark, tables_dir):
     """Valid sales whose vendor is missing from the vendor dump, per vendor id."""
     inputs = load_inputs(spark, tables_dir)
-    return losses.unknown_vendors(valid_rows_all_dates(spark, inputs), inputs.vendors)
+    return losses.unknown_vendors(valid_rows_all_dates(spark, inputs, counted=True), inputs.vendors)
 
 
 def unpriced_sales(spark, tables_dir):
     """Valid sales lost at the product join, per product id."""
     inputs = load_inputs(spark, tables_dir)
-    return losses.unpriced(valid_rows_all_dates(spark, inputs), inputs.products)
+    return losses.unpriced(valid_rows_all_dates(spark, inputs, counted=True), inputs.products)
 
 
 def suggest_product_ids(spark, tables_dir, limit=2):
     """The listed product that each unlisted product id in valid sales most likely means."""
     inputs = load_inputs(spark, tables_dir)
-    lost = losses.unpriced(valid_rows_all_dates(spark, inputs), inputs.products)
+    lost = losses.unpriced(valid_rows_all_dates(spark, inputs, counted=True), inputs.products)
     return nearest_ids(lost.where("product_id is not null").select("product_id", "n_rows"), inputs.products, limit)
 
 
 def unconverted_sales(spark, tables_dir):
     """Priced sales that get no USD amount, per currency and cause."""
     inputs = load_inputs(spark, tables_dir)
-    return losses.unconverted(priced_rows_all_dates(spark, inputs), type_rates(inputs.rates))
+    return losses.unconverted(priced_rows_all_dates(spark, inputs, counted=True), type_rates(inputs.rates))
 
 
 def price_currency_mismatch(spark, tables_dir):
     """Priced pairs whose list currency differs from the sale currency."""
     inputs = load_inputs(spark, tables_dir)
-    return losses.price_currency_mismatch(valid_rows_all_dates(spark, inputs), type_products(inputs.products))
+    return losses.price_currency_mismatch(valid_rows_all_dates(spark, inputs, counted=True), type_products(inputs.products))
 
 
 def sale_amount_drift(spark, tables_dir):
     """Incoming versus computed sale amounts, per currency."""
     inputs = load_inputs(spark, tables_dir)
-    return losses.amount_drift(valid_rows_all_dates(spark, inputs), type_products(inputs.products))
+    return losses.amount_drift(valid_rows_all_dates(spark, inputs, counted=True), type_products(inputs.products))
 
 
 def asof_priced_sales(spark, tables_dir):
     """Valid sales priced with the product price in force on their sale day."""
     inputs = load_inputs(spark, tables_dir)
     hist = history(type_products(inputs.products), "product_id", "product_updated_date")
-    return asof_price(valid_rows_all_dates(spark, inputs), hist)
+    return repeated(asof_price(valid_rows_all_dates(spark, inputs, counted=True), hist))
 
 
 # ----- dimensions ------------------------------------------------------------
