@@ -49,7 +49,8 @@ def one_row_per_sale(valid: DataFrame) -> DataFrame:
     """Of each sale id the row of its latest run date with the greatest quantity; rows without an id all stay.
 
     The choice is a minimum over a tuple, so rows are combined before the
-    shuffle and a sale sent many times never gathers in one task.
+    shuffle and a sale sent many times never gathers in one task. ``copies``
+    don't matter: rows without an id match no held row, so each has one.
     """
     order = F.struct(
         (-F.unix_date("run_date")).alias("run"), (-F.col("quantity_sold")).alias("quantity"), *_last("vendor_id"), *_last("product_id"), *_last("sale_currency"), *_last("sale_date")
