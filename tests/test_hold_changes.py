@@ -2,7 +2,10 @@
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
+from daybook.operators.clean import settled_rows
+from daybook.plans import backfill as chain
 from daybook.plans.backfill import backfill, rerun_date
 from daybook.plans.daily import clean_of_day, ensure_staged, seed_hold
 from daybook.schemas import FINAL_SCHEMA, HOLD_COLUMNS, PRODUCT_COLUMNS, RATE_COLUMNS, SALE_COLUMNS, text_schema
@@ -55,3 +58,26 @@ def test_rows_that_stay_held_are_written_once_and_read_on_every_date(spark, scra
 
     rerun_date(spark, given, lake, DAYS[1])
     assert rows(lake.read_holds(DAYS)) == expected
+
+
+def test_dates_are_cleaned_in_as_many_turns_as_an_id_has_dates(spark, scratch, monkeypatch):
+    days = [DAYS[0] + dt.timedelta(days=n) for n in range(9)]
+    # Made-up lines: each id is sent on two of the dates after the first, twice on the second of them.
+    lines = [
+        (days[1 + (n + step) % 8], f"H{n}", "P1", quantity, vendor, "2024-03-01", None, "EUR")
+        for n in range(24)
+        for step, quantity, vendor in ((0, None, "V1"), (0, None, f"V{n % 3}"), (3, "2", None), (3, "4", "V2"))
+    ]
+    given = inputs(spark)
+    given = replace(given, drops=spark.createDataFrame(lines, given.drops.schema))
+    turns = []
+    monkeypatch.setattr(chain, "settled_rows", lambda *frames: turns.append(1) or settled_rows(*frames))
+    lake, whole = Lake(spark, f"{scratch}/lake", fmt="parquet"), Lake(spark, f"{scratch}/whole", fmt="parquet")
+    chain.hold_after(spark, given, lake, days)
+    assert len(turns) == 2
+
+    seed_hold(whole, given, days[0])
+    for day in days:
+        whole.write_clean(day, clean_of_day(whole, given, day).labelled())
+    assert rows(lake.read_holds(days)) == rows(whole.read_holds(days))
+    assert rows(lake.read_valid(days)) == rows(whole.read_valid(days))
