@@ -81,3 +81,32 @@ def test_dates_are_cleaned_in_as_many_turns_as_an_id_has_dates(spark, scratch, m
         whole.write_clean(day, clean_of_day(whole, given, day).labelled())
     assert rows(lake.read_holds(days)) == rows(whole.read_holds(days))
     assert rows(lake.read_valid(days)) == rows(whole.read_valid(days))
+
+
+def test_sales_are_stored_once_though_every_stage_can_be_read(spark, scratch):
+    # Made-up rates: one currency is listed twice, one is not listed. H1 is held by two rows when it is sent.
+    given = inputs(spark)
+    lines = [(DAYS[d], sale, "P1", "2", "V1", "2024-03-01", None, code) for d in (0, 1, 1) for sale, code in (("H1", "EUR"), (f"N{d}", "XXX"), (None, "INR"))]
+    late = DAYS[0] + dt.timedelta(days=70)
+    lines += [(late, "H2", "P1", None, "V1", "2024-03-01", None, "EUR"), (late, "L", "P1", "1", "V1", "2024-03-01", None, "EUR")]
+    again = given.held.where("sale_id in ('H1', 'H2')").replace("V1", "V7", "vendor_id")
+    given = replace(
+        given,
+        drops=spark.createDataFrame(lines, given.drops.schema),
+        held=given.held.unionByName(again),
+        rates=spark.createDataFrame([("e", "EUR", "0.5", "2024-01-01"), ("e", "EUR", "0.5", "2024-02-01"), ("i", "INR", None, "2024-01-01")], text_schema(RATE_COLUMNS)),
+    )
+    days = [*DAYS, late]
+    lake, whole = Lake(spark, f"{scratch}/lake", fmt="parquet"), Lake(spark, f"{scratch}/whole")
+    backfill(spark, given, lake, days)
+    backfill(spark, given, whole, days)
+    assert rows(lake.read_valid(days)) == rows(whole.read_valid(days))
+    assert rows(lake.read_holds(days)) == rows(whole.read_holds(days))
+    for stage in ("enriched", "final"):
+        assert rows(lake.read_stage(stage, days)) == rows(whole.read_stage(stage, days))
+    assert spark.read.parquet(f"{lake.stage_dir('clean', late)}/status=valid").where("sale_id = 'L'").isEmpty()
+    assert {r[0] for r in spark.read.parquet(lake.stage_root("enriched")).select("sale_currency").distinct().collect()} == {"XXX"}
+
+    rerun_date(spark, given, lake, DAYS[1])
+    assert rows(lake.read_stage("enriched", days)) == rows(whole.read_stage("enriched", days))
+    assert rows(lake.read_valid(days)) == rows(whole.read_valid(days))
